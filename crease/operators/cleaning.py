@@ -33,14 +33,15 @@ def latest_per_delivery(rows: DataFrame) -> DataFrame:
     """One row per delivery key: the version with the greatest ``loaded_at``.
 
     Rows with equal key and ``loaded_at`` are identical, so exact repeats
-    collapse too.  The maximum of a struct led by ``loaded_at`` keeps the
-    whole newest row in one aggregation; the aggregate is partial, so each
-    task first reduces its own repeats before the shuffle by delivery key.
+    collapse too, and every ``max_by`` picks its value from the same newest
+    row (a NULL there stays NULL).  The per-column buffers are fixed-width,
+    so Spark runs this as a hash aggregate whose partial step reduces each
+    task's repeats before the shuffle by delivery key.
     """
     others = [c for c in DELIVERY_COLUMNS if c not in DELIVERY_KEY and c != "loaded_at"]
-    newest = rows.groupBy(*DELIVERY_KEY).agg(F.max(F.struct("loaded_at", *others)).alias("v"))
-    return newest.select(*DELIVERY_KEY, *[F.col(f"v.{c}").alias(c) for c in others],
-                         F.col("v.loaded_at").alias("loaded_at"))
+    newest = rows.groupBy(*DELIVERY_KEY).agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in others], F.max("loaded_at").alias("loaded_at"))
+    return newest.select(*DELIVERY_COLUMNS)
 
 
 def _known_matches(matches: DataFrame) -> DataFrame:

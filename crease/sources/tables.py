@@ -81,16 +81,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
+# Locations whose footers this application has already checked.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read one table's Parquet data with its declared schema.
 
     With ``validate`` the file footer is checked first (a metadata read, no
     scan), so a missing column or a changed type fails the job instead of
-    being filled with NULLs.
+    being filled with NULLs.  A location is checked once per application.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    if validate:
+    seen = (spark.sparkContext.applicationId, location)
+    if validate and seen not in _CHECKED:
         check_schema(spark.read.parquet(location).schema, name)
+        _CHECKED.add(seen)
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
