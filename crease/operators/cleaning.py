@@ -124,3 +124,30 @@ def distinct_extras(t: LeagueTables) -> DataFrame:
 def distinct_wickets(t: LeagueTables) -> DataFrame:
     """Dismissal rows with repeats collapsed, for joins to clean deliveries."""
     return t.wicket_taken.distinct()
+
+
+KEY_MATCH = ("x.match_id = b.match_id AND x.innings_no = b.innings_no "
+             "AND x.over_id = b.over_id AND x.ball_id = b.ball_id")
+
+# DuckDB statements of the kept rows.
+CLEAN_DELIVERIES_SQL = """
+SELECT match_id, innings_no, over_id, ball_id, team_batting, team_bowling, striker, bowler, runs_scored, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id, innings_no, over_id, ball_id ORDER BY loaded_at DESC) AS rn
+      FROM ball_by_ball WHERE match_id IN (SELECT match_id FROM matches))
+WHERE rn = 1
+"""
+
+CLEAN_MATCHES_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM matches)
+WHERE venue_id IN (SELECT venue_id FROM venue)
+  AND team_1 IN (SELECT team_id FROM team) AND team_2 IN (SELECT team_id FROM team)
+  AND toss_winner IN (team_1, team_2)
+  AND (match_winner IS NULL OR match_winner IN (team_1, team_2))
+"""
+
+CLEAN_EXTRA_RUNS_SQL = f"""
+SELECT DISTINCT * FROM extra_runs x
+WHERE EXISTS (SELECT 1 FROM ball_by_ball b WHERE {KEY_MATCH})
+"""
+
+CLEAN_WICKETS_SQL = CLEAN_EXTRA_RUNS_SQL.replace("extra_runs", "wicket_taken")

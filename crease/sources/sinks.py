@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.sources.schemas import SCHEMAS, TABLE_NAMES
 from crease.sources.store import TableStore
 from crease.sources.tables import LeagueTables
 
@@ -54,3 +55,26 @@ def table_summary(t: LeagueTables) -> DataFrame:
                       "row_count")
               for name, df in t.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+# DuckDB statements of what the sinks hold.
+SAVE_VENUE_RECORD_SQL = """
+SELECT v.venue_name,
+       CAST(COUNT(CASE WHEN m.match_winner = 2 THEN 1 END) AS INTEGER) AS wins,
+       CAST(COUNT(CASE WHEN m.match_winner IS NOT NULL AND m.match_winner <> 2 THEN 1 END) AS INTEGER) AS losses
+FROM matches m JOIN venue v ON v.venue_id = m.venue_id
+WHERE (m.team_1 = 2 OR m.team_2 = 2) AND length(v.venue_name) <= 100
+GROUP BY v.venue_name
+"""
+
+LOAD_LEAGUE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST({len(SCHEMAS[name])} AS INTEGER) AS column_count, "
+    f"COUNT(*) AS row_count FROM {name}" for name in TABLE_NAMES)
+
+REGISTER_SUMMARIES_SQL = """
+SELECT 'batting_summary' AS view_name, COUNT(DISTINCT p.player_name) AS row_count
+FROM ball_by_ball b JOIN matches m ON m.match_id = b.match_id JOIN player p ON p.player_id = b.striker
+UNION ALL
+SELECT 'bowling_summary', COUNT(DISTINCT p.player_name)
+FROM ball_by_ball b JOIN matches m ON m.match_id = b.match_id JOIN player p ON p.player_id = b.bowler
+"""

@@ -77,7 +77,8 @@ def _current(state, batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, list
     emitted: list = []
     if state.exists:
         stored, emitted_json = state.get
-        frames.insert(0, pd.read_json(io.StringIO(stored), orient="split"))
+        frames.insert(0, pd.read_json(io.StringIO(stored), orient="split", dtype=False,
+                                       convert_dates=False, keep_default_dates=False))
         emitted = pd.read_json(io.StringIO(emitted_json), orient="split", typ="series").tolist()
     rows = pd.concat(frames, ignore_index=True)
     rows = (rows.sort_values("loaded_at", kind="stable")
