@@ -16,6 +16,7 @@ from crease.plans import (
     approx,
     batting,
     bowling,
+    model,
     overview,
     players,
     quality,
@@ -124,6 +125,10 @@ def approx_innings_total_quantiles(spark, data_dir):
     return approx.approx_innings_total_quantiles(_t(spark, data_dir))
 
 
+# Learned pre-match win probability
+def match_outcome_model(spark, data_dir): return model.match_outcome_model(_t(spark, data_dir))
+
+
 # Cleaning jobs: write the kept rows and the quarantine, return the kept rows as stored.
 def _write_cleaned(spark: SparkSession, name: str, cleaned: cleaning.Cleaned) -> DataFrame:
     store = TableStore.for_session(spark)

@@ -8,7 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.plans import batting, bowling, overview, players, quality, scorecards, selection, teams, venues
+from crease.plans import (
+    approx,
+    batting,
+    bowling,
+    model,
+    overview,
+    players,
+    quality,
+    scorecards,
+    selection,
+    teams,
+    venues,
+)
 from crease.sources.store import TableStore
 from crease.sources.tables import LeagueTables
 
@@ -66,6 +78,9 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "player_appearances": players.player_appearances,
     "column_profile": quality.column_profile,
     "data_quality_report": quality.data_quality_report,
+    "approx_distinct_batters_per_season": approx.approx_distinct_batters_per_season,
+    "approx_innings_total_quantiles": approx.approx_innings_total_quantiles,
+    "match_outcome_model": model.match_outcome_model,
 }
 
 
