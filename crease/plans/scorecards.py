@@ -176,15 +176,18 @@ def match_results_summary(t: LeagueTables) -> DataFrame:
 
 
 def venue_first_innings_average(t: LeagueTables) -> DataFrame:
-    """Mean first-innings total and matches won by the chasing side, per venue."""
-    totals = innings_totals(t)
-    first = totals.filter(F.col("innings_no") == 1).select("match_id", F.col("total").alias("first_total"))
-    chasers = totals.filter(F.col("innings_no") == 2).select(
-        "match_id", F.col("team_batting").alias("chasing_team"))
+    """Mean first-innings total and matches won by the chasing side, per venue.
+
+    Both innings of a match are read from one pass over the innings totals.
+    """
+    innings = F.col("innings_no")
+    per_match = innings_totals(t).groupBy("match_id").agg(
+        F.max(F.when(innings == 1, F.col("total"))).alias("first_total"),
+        F.max(F.when(innings == 1, F.lit(True))).alias("has_first"),
+        F.max(F.when(innings == 2, F.col("team_batting"))).alias("chasing_team"))
     return (unique_matches(t)
             .join(t.venue, "venue_id")
-            .join(first, "match_id")
-            .join(chasers, "match_id", "left")
+            .join(per_match.filter(F.col("has_first")), "match_id")
             .groupBy("venue_id", "venue_name")
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.avg("first_total").alias("avg_first_innings"),
