@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -85,17 +86,24 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
 
 
 def run_analysis_report(t: LeagueTables, store: TableStore,
-                        analyses: dict[str, Callable[[LeagueTables], DataFrame]] | None = None) -> DataFrame:
+                        analyses: dict[str, Callable[[LeagueTables], DataFrame]] | None = None,
+                        concurrent_jobs: int = 4) -> DataFrame:
     """Write every analysis to ``<store>/report/<name>/<run>`` and list what was written.
 
     Each analysis runs as its own Spark job straight from the tables to its
-    folder; the returned DataFrame (analysis, path, row_count) reads the
-    written results back, so its counts are those of the stored files.
+    folder; up to ``concurrent_jobs`` are submitted at once so that small
+    reports share the cluster instead of queueing.  The returned DataFrame
+    (analysis, path, row_count) reads the written results back, so its
+    counts are those of the stored files.
     """
-    written = []
-    for name, analysis in (analyses or ANALYSES).items():
-        result = store.write(f"report/{name}", analysis(t))
-        written.append(result.agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(name).alias("analysis"),
-                               F.lit(store.path(f"report/{name}")).alias("path"), "row_count"))
+    chosen = analyses or ANALYSES
+
+    def write(name: str) -> DataFrame:
+        result = store.write(f"report/{name}", chosen[name](t))
+        return (result.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("analysis"),
+                        F.lit(store.path(f"report/{name}")).alias("path"), "row_count"))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        written = list(pool.map(write, chosen))
     return reduce(DataFrame.unionByName, written)
