@@ -108,6 +108,7 @@ def bowler_economy_by_phase(spark, data_dir): return scorecards.bowler_economy_b
 def extras_by_type(spark, data_dir): return scorecards.extras_by_type(_t(spark, data_dir))
 def season_batting_leaders(spark, data_dir): return scorecards.season_batting_leaders(_t(spark, data_dir))
 def player_career_summary(spark, data_dir): return scorecards.player_career_summary(_t(spark, data_dir))
+def career_averages(spark, data_dir): return scorecards.career_averages(_t(spark, data_dir))
 def match_results_summary(spark, data_dir): return scorecards.match_results_summary(_t(spark, data_dir))
 
 

@@ -28,11 +28,17 @@ def _extras_per_delivery(t: LeagueTables) -> DataFrame:
         F.max(F.coalesce(illegal, F.lit(False))).alias("illegal"))
 
 
+# Dismissal kinds credited to the bowler: caught, bowled, lbw, stumped,
+# caught and bowled, hit wicket (not run out, retired hurt or obstruction).
+BOWLER_KINDS = (1, 2, 3, 5, 6, 7)
+
+
 def _wickets_per_delivery(t: LeagueTables) -> DataFrame:
     return distinct_wickets(t).groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("wicket_rows"),
         F.count_if(F.col("kind_out") != RETIRED_HURT).alias("wickets"),
-        F.count("player_out").alias("dismissed"))
+        F.count("player_out").alias("dismissed"),
+        F.count_if(F.col("kind_out").isin(*BOWLER_KINDS)).alias("bowler_wickets"))
 
 
 def scored_deliveries(t: LeagueTables) -> DataFrame:
@@ -48,7 +54,8 @@ def scored_deliveries(t: LeagueTables) -> DataFrame:
         F.coalesce("illegal", F.lit(False)).alias("illegal"),
         F.coalesce("wicket_rows", F.lit(0)).alias("wicket_rows"),
         F.coalesce("wickets", F.lit(0)).alias("wickets"),
-        F.coalesce("dismissed", F.lit(0)).alias("dismissed"))
+        F.coalesce("dismissed", F.lit(0)).alias("dismissed"),
+        F.coalesce("bowler_wickets", F.lit(0)).alias("bowler_wickets"))
 
 
 def innings_totals(t: LeagueTables) -> DataFrame:
@@ -162,6 +169,45 @@ def player_career_summary(t: LeagueTables) -> DataFrame:
                     "first_season", "last_season"))
 
 
+def career_averages(t: LeagueTables) -> DataFrame:
+    """Cricket's career averages per player id, over the cleaned feeds.
+
+    Batting average is runs per dismissal (a batter who retired hurt is not
+    out); bowling average is runs conceded (bat runs plus wides and no-balls)
+    per wicket credited to the bowler (run outs, retired hurt and
+    obstruction are not); economy is runs conceded per six legal balls and
+    bowling strike rate legal balls per wicket.  Averages are NULL when
+    their divisor is 0.
+    """
+    scored = scored_deliveries(t)
+    zero = F.lit(0).cast("long")
+    batting = scored.groupBy(F.col("striker").alias("player_id")).agg(
+        F.sum("bat_runs").cast("long").alias("runs"), zero.alias("dismissals"),
+        zero.alias("runs_conceded"), zero.alias("legal_balls"), zero.alias("bowler_wickets"))
+    outs = (distinct_wickets(t).filter(F.col("kind_out") != RETIRED_HURT)
+            .join(clean_deliveries(t).clean.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
+            .groupBy(F.col("player_out").alias("player_id"))
+            .agg(zero.alias("runs"), F.count(F.lit(1)).alias("dismissals"), zero.alias("runs_conceded"),
+                 zero.alias("legal_balls"), zero.alias("bowler_wickets")))
+    bowling = (scored.filter(F.col("bowler").isNotNull())
+               .groupBy(F.col("bowler").alias("player_id"))
+               .agg(zero.alias("runs"), zero.alias("dismissals"),
+                    F.sum(F.col("bat_runs") + F.col("bowler_extras")).cast("long").alias("runs_conceded"),
+                    F.count_if(~F.col("illegal")).alias("legal_balls"),
+                    F.sum("bowler_wickets").cast("long").alias("bowler_wickets")))
+    totals = (batting.unionByName(outs).unionByName(bowling)
+              .groupBy("player_id").agg(*[F.sum(c).alias(c) for c in
+                                          ("runs", "dismissals", "runs_conceded", "legal_balls",
+                                           "bowler_wickets")]))
+    counts = ["runs", "dismissals", "runs_conceded", "legal_balls", "bowler_wickets"]
+    return (t.player.select("player_id", "player_name").join(totals, "player_id", "left")
+            .select("player_id", "player_name", *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
+            .withColumn("batting_average", ratio("runs", "dismissals"))
+            .withColumn("bowling_average", ratio("runs_conceded", "bowler_wickets"))
+            .withColumn("economy", ratio("runs_conceded", "legal_balls", scale=6))
+            .withColumn("bowling_strike_rate", ratio("legal_balls", "bowler_wickets")))
+
+
 def match_results_summary(t: LeagueTables) -> DataFrame:
     """One line per match: teams, venue, toss, both innings totals and the winner."""
     totals = innings_totals(t).groupBy("match_id").agg(
@@ -205,12 +251,13 @@ x AS (SELECT match_id, innings_no, over_id, ball_id, SUM(extra_runs) AS extras,
              bool_or(COALESCE(extra_type_id IN (2, 4), false)) AS illegal
       FROM (SELECT DISTINCT * FROM extra_runs) GROUP BY 1, 2, 3, 4),
 w AS (SELECT match_id, innings_no, over_id, ball_id, COUNT(*) AS wicket_rows,
-             COUNT(CASE WHEN kind_out <> 8 THEN 1 END) AS wickets, COUNT(player_out) AS dismissed
+             COUNT(CASE WHEN kind_out <> 8 THEN 1 END) AS wickets, COUNT(player_out) AS dismissed,
+             COUNT(CASE WHEN kind_out IN (1, 2, 3, 5, 6, 7) THEN 1 END) AS bowler_wickets
       FROM (SELECT DISTINCT * FROM wicket_taken) GROUP BY 1, 2, 3, 4),
 s AS (SELECT d.*, COALESCE(d.runs_scored, 0) AS bat_runs, COALESCE(x.extras, 0) AS extras,
              COALESCE(x.bowler_extras, 0) AS bowler_extras, COALESCE(x.illegal, false) AS illegal,
              COALESCE(w.wicket_rows, 0) AS wicket_rows, COALESCE(w.wickets, 0) AS wickets,
-             COALESCE(w.dismissed, 0) AS dismissed
+             COALESCE(w.dismissed, 0) AS dismissed, COALESCE(w.bowler_wickets, 0) AS bowler_wickets
       FROM d LEFT JOIN x USING (match_id, innings_no, over_id, ball_id)
              LEFT JOIN w USING (match_id, innings_no, over_id, ball_id)),
 it AS (SELECT match_id, innings_no, MIN(team_batting) AS team_batting, MIN(team_bowling) AS team_bowling,
@@ -279,6 +326,31 @@ SELECT p.player_id, p.player_name, COALESCE(matches, 0) AS matches, COALESCE(run
 FROM player p LEFT JOIN agg ON agg.player_id = p.player_id
 """
 
+CAREER_AVERAGES_SQL = f"""
+WITH {CLEAN_DELIVERIES_CTE},
+bat AS (SELECT striker AS player_id, SUM(bat_runs) AS runs FROM s GROUP BY 1),
+outs AS (SELECT wk.player_out AS player_id, COUNT(*) AS dismissals
+         FROM (SELECT DISTINCT * FROM wicket_taken) wk
+         WHERE wk.kind_out <> 8 AND EXISTS (SELECT 1 FROM d WHERE d.match_id = wk.match_id
+               AND d.innings_no = wk.innings_no AND d.over_id = wk.over_id AND d.ball_id = wk.ball_id)
+         GROUP BY 1),
+bowl AS (SELECT bowler AS player_id, SUM(bat_runs + bowler_extras) AS runs_conceded,
+                COUNT(CASE WHEN NOT illegal THEN 1 END) AS legal_balls, SUM(bowler_wickets) AS bowler_wickets
+         FROM s WHERE bowler IS NOT NULL GROUP BY 1),
+c AS (SELECT p.player_id, p.player_name, CAST(COALESCE(bat.runs, 0) AS BIGINT) AS runs,
+             CAST(COALESCE(outs.dismissals, 0) AS BIGINT) AS dismissals,
+             CAST(COALESCE(bowl.runs_conceded, 0) AS BIGINT) AS runs_conceded,
+             CAST(COALESCE(bowl.legal_balls, 0) AS BIGINT) AS legal_balls,
+             CAST(COALESCE(bowl.bowler_wickets, 0) AS BIGINT) AS bowler_wickets
+      FROM player p LEFT JOIN bat ON bat.player_id = p.player_id LEFT JOIN outs ON outs.player_id = p.player_id
+      LEFT JOIN bowl ON bowl.player_id = p.player_id)
+SELECT *, CAST(runs AS DOUBLE) / NULLIF(dismissals, 0) AS batting_average,
+       CAST(runs_conceded AS DOUBLE) / NULLIF(bowler_wickets, 0) AS bowling_average,
+       CAST(6 * runs_conceded AS DOUBLE) / NULLIF(legal_balls, 0) AS economy,
+       CAST(legal_balls AS DOUBLE) / NULLIF(bowler_wickets, 0) AS bowling_strike_rate
+FROM c
+"""
+
 MATCH_RESULTS_SUMMARY_SQL = f"""
 WITH {CLEAN_DELIVERIES_CTE}
 SELECT um.match_id, se.season_year, um.match_date, v.venue_name, um.team_1, um.team_2, um.toss_winner,

@@ -46,3 +46,10 @@ def test_corrections_after_restart_replace_and_repeats_add_nothing(spark, scratc
     expected = (clean_deliveries(whole).clean.groupBy("match_id", "striker")
                 .agg(F.sum("runs_scored").alias("runs"), F.count(F.lit(1)).alias("balls")))
     assert rows_of(tally) == rows_of(expected)
+
+
+def test_running_scores_on_odd_tables_equal_innings_totals(spark, odd, scratch):
+    early = F.col("loaded_at") < F.lit(dt.datetime(2012, 1, 1))
+    parts = [odd.ball_by_ball.filter(early), odd.ball_by_ball.filter(~early)]
+    got = _run(spark, odd, parts, live.live_innings_scores, live.read_innings_scores, scratch)
+    assert rows_of(got) == rows_of(innings_totals(odd))
