@@ -36,98 +36,241 @@ def _t(spark: SparkSession, data_dir: str):
 
 
 # Season facts
-def team_season_runs(spark, data_dir): return overview.team_season_runs(_t(spark, data_dir))
-def players_over_age(spark, data_dir): return overview.players_over_age(_t(spark, data_dir))
-def team_season_wins(spark, data_dir): return overview.team_season_wins(_t(spark, data_dir))
+def team_season_runs(spark, data_dir):
+    return overview.team_season_runs(_t(spark, data_dir))
+
+
+def players_over_age(spark, data_dir):
+    return overview.players_over_age(_t(spark, data_dir))
+
+
+def team_season_wins(spark, data_dir):
+    return overview.team_season_wins(_t(spark, data_dir))
 
 
 # Batting
-def top_strike_rates(spark, data_dir): return batting.top_strike_rates(_t(spark, data_dir))
-def batting_average(spark, data_dir): return batting.batting_average(_t(spark, data_dir))
-def player_season_runs(spark, data_dir): return batting.player_season_runs(_t(spark, data_dir))
-def top_venue_batters(spark, data_dir): return batting.top_venue_batters(_t(spark, data_dir))
-def top_batters_per_match(spark, data_dir): return batting.top_batters_per_match(_t(spark, data_dir))
-def batting_summary(spark, data_dir): return batting.batting_summary(_t(spark, data_dir))
+def top_strike_rates(spark, data_dir):
+    return batting.top_strike_rates(_t(spark, data_dir))
+
+
+def batting_average(spark, data_dir):
+    return batting.batting_average(_t(spark, data_dir))
+
+
+def player_season_runs(spark, data_dir):
+    return batting.player_season_runs(_t(spark, data_dir))
+
+
+def top_venue_batters(spark, data_dir):
+    return batting.top_venue_batters(_t(spark, data_dir))
+
+
+def top_batters_per_match(spark, data_dir):
+    return batting.top_batters_per_match(_t(spark, data_dir))
+
+
+def batting_summary(spark, data_dir):
+    return batting.batting_summary(_t(spark, data_dir))
 
 
 # Bowling
-def wickets_per_season(spark, data_dir): return bowling.wickets_per_season(_t(spark, data_dir))
+def wickets_per_season(spark, data_dir):
+    return bowling.wickets_per_season(_t(spark, data_dir))
+
+
 def wickets_per_season_corrected(spark, data_dir):
     return bowling.wickets_per_season_corrected(_t(spark, data_dir))
-def wickets_by_style(spark, data_dir): return bowling.wickets_by_style(_t(spark, data_dir))
+
+
+def wickets_by_style(spark, data_dir):
+    return bowling.wickets_by_style(_t(spark, data_dir))
+
+
 def wickets_by_style_corrected(spark, data_dir):
     return bowling.wickets_by_style_corrected(_t(spark, data_dir))
-def hand_wicket_rank(spark, data_dir): return bowling.hand_wicket_rank(_t(spark, data_dir))
-def player_season_wickets(spark, data_dir): return bowling.player_season_wickets(_t(spark, data_dir))
-def top_venue_bowlers(spark, data_dir): return bowling.top_venue_bowlers(_t(spark, data_dir))
-def top_wicket_takers(spark, data_dir): return bowling.top_wicket_takers(_t(spark, data_dir))
-def bowling_summary(spark, data_dir): return bowling.bowling_summary(_t(spark, data_dir))
-def dismissal_kinds(spark, data_dir): return bowling.dismissal_kinds(_t(spark, data_dir))
+
+
+def hand_wicket_rank(spark, data_dir):
+    return bowling.hand_wicket_rank(_t(spark, data_dir))
+
+
+def player_season_wickets(spark, data_dir):
+    return bowling.player_season_wickets(_t(spark, data_dir))
+
+
+def top_venue_bowlers(spark, data_dir):
+    return bowling.top_venue_bowlers(_t(spark, data_dir))
+
+
+def top_wicket_takers(spark, data_dir):
+    return bowling.top_wicket_takers(_t(spark, data_dir))
+
+
+def bowling_summary(spark, data_dir):
+    return bowling.bowling_summary(_t(spark, data_dir))
+
+
+def dismissal_kinds(spark, data_dir):
+    return bowling.dismissal_kinds(_t(spark, data_dir))
 
 
 # Player selection
 def above_average_all_rounders(spark, data_dir):
     return selection.above_average_all_rounders(_t(spark, data_dir))
-def player_scorecard(spark, data_dir): return selection.player_scorecard(_t(spark, data_dir))
+
+
+def player_scorecard(spark, data_dir):
+    return selection.player_scorecard(_t(spark, data_dir))
+
+
 def player_scorecard_corrected(spark, data_dir):
     return selection.player_scorecard_corrected(_t(spark, data_dir))
-def versatile_players(spark, data_dir): return selection.versatile_players(_t(spark, data_dir))
-def player_win_influence(spark, data_dir): return selection.player_win_influence(_t(spark, data_dir))
-def retention_shortlist(spark, data_dir): return selection.retention_shortlist(_t(spark, data_dir))
+
+
+def versatile_players(spark, data_dir):
+    return selection.versatile_players(_t(spark, data_dir))
+
+
+def player_win_influence(spark, data_dir):
+    return selection.player_win_influence(_t(spark, data_dir))
+
+
+def retention_shortlist(spark, data_dir):
+    return selection.retention_shortlist(_t(spark, data_dir))
+
+
 def retention_shortlist_corrected(spark, data_dir):
     return selection.retention_shortlist_corrected(_t(spark, data_dir))
 
 
 # Teams
-def team_season_trend(spark, data_dir): return teams.team_season_trend(_t(spark, data_dir))
-def team_win_percentage(spark, data_dir): return teams.team_win_percentage(_t(spark, data_dir))
-def team_runs_per_match(spark, data_dir): return teams.team_runs_per_match(_t(spark, data_dir))
-def team_run_rate(spark, data_dir): return teams.team_run_rate(_t(spark, data_dir))
-def team_wickets_per_match(spark, data_dir): return teams.team_wickets_per_match(_t(spark, data_dir))
+def team_season_trend(spark, data_dir):
+    return teams.team_season_trend(_t(spark, data_dir))
+
+
+def team_win_percentage(spark, data_dir):
+    return teams.team_win_percentage(_t(spark, data_dir))
+
+
+def team_runs_per_match(spark, data_dir):
+    return teams.team_runs_per_match(_t(spark, data_dir))
+
+
+def team_run_rate(spark, data_dir):
+    return teams.team_run_rate(_t(spark, data_dir))
+
+
+def team_wickets_per_match(spark, data_dir):
+    return teams.team_wickets_per_match(_t(spark, data_dir))
+
+
 def team_wickets_per_match_corrected(spark, data_dir):
     return teams.team_wickets_per_match_corrected(_t(spark, data_dir))
-def team_season_record(spark, data_dir): return teams.team_season_record(_t(spark, data_dir))
-def head_to_head_record(spark, data_dir): return teams.head_to_head_record(_t(spark, data_dir))
+
+
+def team_season_record(spark, data_dir):
+    return teams.team_season_record(_t(spark, data_dir))
+
+
+def head_to_head_record(spark, data_dir):
+    return teams.head_to_head_record(_t(spark, data_dir))
 
 
 # Venues and toss
-def team_venue_record(spark, data_dir): return venues.team_venue_record(_t(spark, data_dir))
-def team_toss_impact(spark, data_dir): return venues.team_toss_impact(_t(spark, data_dir))
-def venue_toss_impact(spark, data_dir): return venues.venue_toss_impact(_t(spark, data_dir))
-def venue_scoring_rate(spark, data_dir): return venues.venue_scoring_rate(_t(spark, data_dir))
-def home_advantage(spark, data_dir): return venues.home_advantage(_t(spark, data_dir))
-def toss_decision_trend(spark, data_dir): return venues.toss_decision_trend(_t(spark, data_dir))
+def team_venue_record(spark, data_dir):
+    return venues.team_venue_record(_t(spark, data_dir))
+
+
+def team_toss_impact(spark, data_dir):
+    return venues.team_toss_impact(_t(spark, data_dir))
+
+
+def venue_toss_impact(spark, data_dir):
+    return venues.venue_toss_impact(_t(spark, data_dir))
+
+
+def venue_scoring_rate(spark, data_dir):
+    return venues.venue_scoring_rate(_t(spark, data_dir))
+
+
+def home_advantage(spark, data_dir):
+    return venues.home_advantage(_t(spark, data_dir))
+
+
+def toss_decision_trend(spark, data_dir):
+    return venues.toss_decision_trend(_t(spark, data_dir))
+
+
 def venue_first_innings_average(spark, data_dir):
     return scorecards.venue_first_innings_average(_t(spark, data_dir))
 
 
 # Scorecards over the cleaned feeds
-def innings_totals(spark, data_dir): return scorecards.innings_totals(_t(spark, data_dir))
-def phase_scoring(spark, data_dir): return scorecards.phase_scoring(_t(spark, data_dir))
-def bowler_economy_by_phase(spark, data_dir): return scorecards.bowler_economy_by_phase(_t(spark, data_dir))
-def extras_by_type(spark, data_dir): return scorecards.extras_by_type(_t(spark, data_dir))
-def season_batting_leaders(spark, data_dir): return scorecards.season_batting_leaders(_t(spark, data_dir))
-def player_career_summary(spark, data_dir): return scorecards.player_career_summary(_t(spark, data_dir))
-def career_averages(spark, data_dir): return scorecards.career_averages(_t(spark, data_dir))
-def match_results_summary(spark, data_dir): return scorecards.match_results_summary(_t(spark, data_dir))
+def innings_totals(spark, data_dir):
+    return scorecards.innings_totals(_t(spark, data_dir))
+
+
+def phase_scoring(spark, data_dir):
+    return scorecards.phase_scoring(_t(spark, data_dir))
+
+
+def bowler_economy_by_phase(spark, data_dir):
+    return scorecards.bowler_economy_by_phase(_t(spark, data_dir))
+
+
+def extras_by_type(spark, data_dir):
+    return scorecards.extras_by_type(_t(spark, data_dir))
+
+
+def season_batting_leaders(spark, data_dir):
+    return scorecards.season_batting_leaders(_t(spark, data_dir))
+
+
+def player_career_summary(spark, data_dir):
+    return scorecards.player_career_summary(_t(spark, data_dir))
+
+
+def career_averages(spark, data_dir):
+    return scorecards.career_averages(_t(spark, data_dir))
+
+
+def bowler_spells(spark, data_dir):
+    return scorecards.bowler_spells(_t(spark, data_dir))
+
+
+def match_results_summary(spark, data_dir):
+    return scorecards.match_results_summary(_t(spark, data_dir))
 
 
 # Players and data quality
-def namesake_players(spark, data_dir): return players.namesake_players(_t(spark, data_dir))
-def player_appearances(spark, data_dir): return players.player_appearances(_t(spark, data_dir))
-def column_profile(spark, data_dir): return quality.column_profile(_t(spark, data_dir))
-def data_quality_report(spark, data_dir): return quality.data_quality_report(_t(spark, data_dir))
+def namesake_players(spark, data_dir):
+    return players.namesake_players(_t(spark, data_dir))
+
+
+def player_appearances(spark, data_dir):
+    return players.player_appearances(_t(spark, data_dir))
+
+
+def column_profile(spark, data_dir):
+    return quality.column_profile(_t(spark, data_dir))
+
+
+def data_quality_report(spark, data_dir):
+    return quality.data_quality_report(_t(spark, data_dir))
 
 
 # Approximate dashboard figures
 def approx_distinct_batters_per_season(spark, data_dir):
     return approx.approx_distinct_batters_per_season(_t(spark, data_dir))
+
+
 def approx_innings_total_quantiles(spark, data_dir):
     return approx.approx_innings_total_quantiles(_t(spark, data_dir))
 
 
 # Learned pre-match win probability
-def match_outcome_model(spark, data_dir): return model.match_outcome_model(_t(spark, data_dir))
+def match_outcome_model(spark, data_dir):
+    return model.match_outcome_model(_t(spark, data_dir))
 
 
 # Cleaning jobs: write the kept rows and the quarantine, return the kept rows as stored.
@@ -139,10 +282,16 @@ def _write_cleaned(spark: SparkSession, name: str, cleaned: cleaning.Cleaned) ->
 
 def clean_deliveries(spark, data_dir):
     return _write_cleaned(spark, "clean_deliveries", cleaning.clean_deliveries(_t(spark, data_dir)))
+
+
 def clean_matches(spark, data_dir):
     return _write_cleaned(spark, "clean_matches", cleaning.clean_matches(_t(spark, data_dir)))
+
+
 def clean_extra_runs(spark, data_dir):
     return _write_cleaned(spark, "clean_extra_runs", cleaning.clean_extra_runs(_t(spark, data_dir)))
+
+
 def clean_wickets(spark, data_dir):
     return _write_cleaned(spark, "clean_wickets", cleaning.clean_wickets(_t(spark, data_dir)))
 

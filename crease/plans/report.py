@@ -75,6 +75,7 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "player_career_summary": scorecards.player_career_summary,
     "match_results_summary": scorecards.match_results_summary,
     "career_averages": scorecards.career_averages,
+    "bowler_spells": scorecards.bowler_spells,
     "venue_first_innings_average": scorecards.venue_first_innings_average,
     "namesake_players": players.namesake_players,
     "player_appearances": players.player_appearances,

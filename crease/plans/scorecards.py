@@ -208,6 +208,36 @@ def career_averages(t: LeagueTables) -> DataFrame:
             .withColumn("bowling_strike_rate", ratio("legal_balls", "bowler_wickets")))
 
 
+# A bowler's next over in the same spell comes at most this many overs later
+# (bowlers alternate ends, so an unbroken spell has overs o, o+2, o+4, ...).
+SPELL_MAX_OVER_GAP = 2
+
+
+def bowler_spells(t: LeagueTables) -> DataFrame:
+    """Spells of each bowler in each innings, with their runs and wickets.
+
+    A spell is a run of the bowler's overs in one innings where each over
+    comes at most two overs after the previous one.  Runs conceded are bat
+    runs plus wides and no-balls; wickets are those credited to the bowler.
+    The window runs per (match, innings, bowler), a partition of at most one
+    innings' overs.
+    """
+    per_over = (scored_deliveries(t).filter(F.col("bowler").isNotNull())
+                .groupBy("match_id", "innings_no", "bowler", "over_id")
+                .agg(F.count_if(~F.col("illegal")).alias("legal_balls"),
+                     F.sum(F.col("bat_runs") + F.col("bowler_extras")).cast("long").alias("runs_conceded"),
+                     F.sum("bowler_wickets").cast("long").alias("wickets")))
+    order = Window.partitionBy("match_id", "innings_no", "bowler").orderBy("over_id")
+    gap = F.col("over_id") - F.lag("over_id").over(order)
+    starts = per_over.withColumn("starts", F.when(gap.isNull() | (gap > SPELL_MAX_OVER_GAP), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "spell_no", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return (numbered.groupBy("match_id", "innings_no", "bowler", "spell_no")
+            .agg(F.min("over_id").alias("first_over"), F.max("over_id").alias("last_over"),
+                 F.count(F.lit(1)).alias("overs"), F.sum("legal_balls").alias("legal_balls"),
+                 F.sum("runs_conceded").alias("runs_conceded"), F.sum("wickets").alias("wickets")))
+
+
 def match_results_summary(t: LeagueTables) -> DataFrame:
     """One line per match: teams, venue, toss, both innings totals and the winner."""
     totals = innings_totals(t).groupBy("match_id").agg(
@@ -351,6 +381,24 @@ SELECT *, CAST(runs AS DOUBLE) / NULLIF(dismissals, 0) AS batting_average,
 FROM c
 """
 
+BOWLER_SPELLS_SQL = f"""
+WITH {CLEAN_DELIVERIES_CTE},
+po AS (SELECT match_id, innings_no, bowler, over_id, COUNT(CASE WHEN NOT illegal THEN 1 END) AS legal_balls,
+              CAST(SUM(bat_runs + bowler_extras) AS BIGINT) AS runs_conceded,
+              CAST(SUM(bowler_wickets) AS BIGINT) AS wickets
+       FROM s WHERE bowler IS NOT NULL GROUP BY 1, 2, 3, 4),
+st AS (SELECT *, CASE WHEN over_id - LAG(over_id) OVER w IS NULL OR over_id - LAG(over_id) OVER w > 2
+                      THEN 1 ELSE 0 END AS starts
+       FROM po WINDOW w AS (PARTITION BY match_id, innings_no, bowler ORDER BY over_id)),
+nb AS (SELECT *, CAST(SUM(starts) OVER (PARTITION BY match_id, innings_no, bowler ORDER BY over_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell_no
+       FROM st)
+SELECT match_id, innings_no, bowler, spell_no, MIN(over_id) AS first_over, MAX(over_id) AS last_over,
+       COUNT(*) AS overs, CAST(SUM(legal_balls) AS BIGINT) AS legal_balls,
+       CAST(SUM(runs_conceded) AS BIGINT) AS runs_conceded, CAST(SUM(wickets) AS BIGINT) AS wickets
+FROM nb GROUP BY 1, 2, 3, 4
+"""
+
 MATCH_RESULTS_SUMMARY_SQL = f"""
 WITH {CLEAN_DELIVERIES_CTE}
 SELECT um.match_id, se.season_year, um.match_date, v.venue_name, um.team_1, um.team_2, um.toss_winner,
