@@ -49,10 +49,16 @@ def _known_matches(matches: DataFrame) -> DataFrame:
 
 
 def clean_deliveries(t: LeagueTables) -> Cleaned:
-    """Current row per delivery among deliveries of known matches; orphans quarantined."""
+    """Current row per delivery among deliveries of known matches; orphans quarantined.
+
+    When the bundle already carries a stored cleaned feed
+    (``t.current_deliveries``), that table is returned as the kept rows.
+    """
     known = _known_matches(t.matches)
-    kept = latest_per_delivery(t.ball_by_ball.join(known, "match_id", "left_semi"))
     orphans = t.ball_by_ball.join(known, "match_id", "left_anti")
+    if t.current_deliveries is not None:
+        return Cleaned(t.current_deliveries.select(*DELIVERY_COLUMNS), orphans)
+    kept = latest_per_delivery(t.ball_by_ball.join(known, "match_id", "left_semi"))
     return Cleaned(kept.select(*DELIVERY_COLUMNS), orphans)
 
 

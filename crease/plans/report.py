@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from crease.plans import (
     teams,
     venues,
 )
+from crease.operators.cleaning import clean_deliveries
 from crease.sources.store import TableStore
 from crease.sources.tables import LeagueTables
 
@@ -97,8 +99,14 @@ def run_analysis_report(t: LeagueTables, store: TableStore,
     reports share the cluster instead of queueing.  The returned DataFrame
     (analysis, path, row_count) reads the written results back, so its
     counts are those of the stored files.
+
+    The cleaned delivery feed is written once first (``report/clean_deliveries``)
+    and every report that needs current deliveries reads it, instead of each
+    re-deriving it with its own shuffle of the raw feed.  The written table
+    also cuts the lineage, so a lost executor never forces a re-clean.
     """
     chosen = analyses or ANALYSES
+    t = replace(t, current_deliveries=store.write("report/clean_deliveries", clean_deliveries(t).clean))
 
     def write(name: str) -> DataFrame:
         result = store.write(f"report/{name}", chosen[name](t))

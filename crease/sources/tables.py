@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ class LeagueTables:
     ball_by_ball: DataFrame
     extra_runs: DataFrame
     wicket_taken: DataFrame
+    # The cleaned delivery feed, when a job has already stored it; reports
+    # that need current deliveries then read it instead of re-deriving it.
+    current_deliveries: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -41,7 +44,8 @@ class LeagueTables:
         return getattr(self, name)
 
     def items(self):
-        return ((f.name, getattr(self, f.name)) for f in fields(self))
+        """(name, DataFrame) for each of the eleven league tables."""
+        return ((name, getattr(self, name)) for name in TABLE_NAMES)
 
     def register(self) -> None:
         """Register every table as a session view under its own name."""

@@ -67,3 +67,15 @@ def test_register_views_keeps_an_existing_view(spark):
     counts = {r.view_name: r.row_count for r in sinks.register_views(
         spark, {"kept_view": batting.batting_summary(t), "fresh_view": batting.batting_summary(t)}).collect()}
     assert counts == {"kept_view": 7, "fresh_view": 3}
+
+
+def test_report_results_equal_direct_runs(spark, sf001, scratch):
+    from crease.plans import report, scorecards
+    store = TableStore(spark, f"{scratch}/report")
+    chosen = {"innings_totals": scorecards.innings_totals, "batting_average": batting.batting_average}
+    listing = {r.analysis: r for r in report.run_analysis_report(sf001, store, chosen).collect()}
+    assert set(listing) == set(chosen)
+    for name, analysis in chosen.items():
+        stored = spark.read.parquet(listing[name].path)
+        assert listing[name].row_count == stored.count()
+        assert rows_of(stored) == rows_of(analysis(sf001))
