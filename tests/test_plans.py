@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tests.test_oracles import CASES
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
