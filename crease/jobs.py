@@ -22,6 +22,7 @@ from crease.plans import (
     quality,
     report,
     scorecards,
+    scoring,
     selection,
     teams,
     venues,
@@ -242,6 +243,27 @@ def match_results_summary(spark, data_dir):
     return scorecards.match_results_summary(_t(spark, data_dir))
 
 
+# Scoring patterns over the cleaned feeds
+def batter_boundaries(spark, data_dir):
+    return scoring.batter_boundaries(_t(spark, data_dir))
+
+
+def bowler_dot_balls(spark, data_dir):
+    return scoring.bowler_dot_balls(_t(spark, data_dir))
+
+
+def batter_bowler_matchups(spark, data_dir):
+    return scoring.batter_bowler_matchups(_t(spark, data_dir))
+
+
+def innings_progression(spark, data_dir):
+    return scoring.innings_progression(_t(spark, data_dir))
+
+
+def chase_success_by_target(spark, data_dir):
+    return scoring.chase_success_by_target(_t(spark, data_dir))
+
+
 # Players and data quality
 def namesake_players(spark, data_dir):
     return players.namesake_players(_t(spark, data_dir))

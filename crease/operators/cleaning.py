@@ -44,6 +44,22 @@ def latest_per_delivery(rows: DataFrame) -> DataFrame:
     return newest.select(*DELIVERY_COLUMNS)
 
 
+def by_match(rows: DataFrame) -> DataFrame:
+    """Rows hash-partitioned by ``match_id``.
+
+    The cleaned feed, extras and dismissals are all laid out this way, so the
+    known-match filter, the per-delivery dedupe, the joins on the delivery key
+    and per-match aggregations downstream run inside the partition of their
+    match, and each feed moves across the network once.  (For the joins this
+    needs ``spark.sql.requireAllClusterKeysForCoPartition=false``, which
+    :func:`crease.session.build_session` sets; otherwise Spark re-shuffles on
+    the full key and the result is the same.)  A match holds a few hundred
+    deliveries, so no partition runs hot even for the team in a fifth of all
+    matches.
+    """
+    return rows.repartition("match_id")
+
+
 def _known_matches(matches: DataFrame) -> DataFrame:
     return matches.select("match_id").distinct()
 
@@ -58,7 +74,7 @@ def clean_deliveries(t: LeagueTables) -> Cleaned:
     orphans = t.ball_by_ball.join(known, "match_id", "left_anti")
     if t.current_deliveries is not None:
         return Cleaned(t.current_deliveries.select(*DELIVERY_COLUMNS), orphans)
-    kept = latest_per_delivery(t.ball_by_ball.join(known, "match_id", "left_semi"))
+    kept = latest_per_delivery(by_match(t.ball_by_ball).join(known, "match_id", "left_semi"))
     return Cleaned(kept.select(*DELIVERY_COLUMNS), orphans)
 
 
@@ -101,8 +117,8 @@ def clean_matches(t: LeagueTables) -> Cleaned:
 
 
 def _clean_on_delivery(rows: DataFrame, deliveries: DataFrame, name: str) -> Cleaned:
-    distinct_rows = rows.select(*SCHEMAS[name].fieldNames()).distinct()
-    keys = deliveries.select(*DELIVERY_KEY).distinct()
+    distinct_rows = by_match(rows.select(*SCHEMAS[name].fieldNames())).distinct()
+    keys = by_match(deliveries.select(*DELIVERY_KEY)).distinct()
     return Cleaned(distinct_rows.join(keys, DELIVERY_KEY, "left_semi"),
                    distinct_rows.join(keys, DELIVERY_KEY, "left_anti"))
 
@@ -123,13 +139,14 @@ def distinct_extras(t: LeagueTables) -> DataFrame:
     Joining to clean deliveries on the delivery key already drops extras of
     unknown deliveries, so this skips the separate existence check (and its
     shuffle of the raw delivery feed) that :func:`clean_extra_runs` makes.
+    Laid out by match like the cleaned feed, so the join does not move it again.
     """
-    return t.extra_runs.distinct()
+    return by_match(t.extra_runs).distinct()
 
 
 def distinct_wickets(t: LeagueTables) -> DataFrame:
-    """Dismissal rows with repeats collapsed, for joins to clean deliveries."""
-    return t.wicket_taken.distinct()
+    """Dismissal rows with repeats collapsed, for joins to clean deliveries (laid out by match)."""
+    return by_match(t.wicket_taken).distinct()
 
 
 KEY_MATCH = ("x.match_id = b.match_id AND x.innings_no = b.innings_no "

@@ -19,6 +19,7 @@ from crease.plans import (
     players,
     quality,
     scorecards,
+    scoring,
     selection,
     teams,
     venues,
@@ -79,6 +80,11 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "career_averages": scorecards.career_averages,
     "bowler_spells": scorecards.bowler_spells,
     "venue_first_innings_average": scorecards.venue_first_innings_average,
+    "batter_boundaries": scoring.batter_boundaries,
+    "bowler_dot_balls": scoring.bowler_dot_balls,
+    "batter_bowler_matchups": scoring.batter_bowler_matchups,
+    "innings_progression": scoring.innings_progression,
+    "chase_success_by_target": scoring.chase_success_by_target,
     "namesake_players": players.namesake_players,
     "player_appearances": players.player_appearances,
     "column_profile": quality.column_profile,

@@ -20,12 +20,14 @@ from crease.sources.tables import LeagueTables
 
 
 def _extras_per_delivery(t: LeagueTables) -> DataFrame:
-    """Per delivery key: all extra runs, wide/no-ball runs, and whether it was not a legal ball."""
+    """Per delivery key: all extra runs, wide/no-ball runs, whether it was not a legal ball,
+    and whether it was a wide (a wide is not a ball faced by the striker)."""
     illegal = F.col("extra_type_id").isin(WIDES, NO_BALLS)
     return distinct_extras(t).groupBy(*DELIVERY_KEY).agg(
         F.sum("extra_runs").alias("extras"),
         F.sum(F.when(illegal, F.col("extra_runs")).otherwise(0)).alias("bowler_extras"),
-        F.max(F.coalesce(illegal, F.lit(False))).alias("illegal"))
+        F.max(F.coalesce(illegal, F.lit(False))).alias("illegal"),
+        F.max(F.coalesce(F.col("extra_type_id") == WIDES, F.lit(False))).alias("wide"))
 
 
 # Dismissal kinds credited to the bowler: caught, bowled, lbw, stumped,
@@ -52,6 +54,7 @@ def scored_deliveries(t: LeagueTables) -> DataFrame:
         F.coalesce("extras", F.lit(0)).cast("long").alias("extras"),
         F.coalesce("bowler_extras", F.lit(0)).cast("long").alias("bowler_extras"),
         F.coalesce("illegal", F.lit(False)).alias("illegal"),
+        F.coalesce("wide", F.lit(False)).alias("wide"),
         F.coalesce("wicket_rows", F.lit(0)).alias("wicket_rows"),
         F.coalesce("wickets", F.lit(0)).alias("wickets"),
         F.coalesce("dismissed", F.lit(0)).alias("dismissed"),
@@ -278,7 +281,8 @@ d AS (SELECT * FROM (
         FROM ball_by_ball WHERE match_id IN (SELECT match_id FROM matches)) WHERE rn = 1),
 x AS (SELECT match_id, innings_no, over_id, ball_id, SUM(extra_runs) AS extras,
              SUM(CASE WHEN extra_type_id IN (2, 4) THEN extra_runs ELSE 0 END) AS bowler_extras,
-             bool_or(COALESCE(extra_type_id IN (2, 4), false)) AS illegal
+             bool_or(COALESCE(extra_type_id IN (2, 4), false)) AS illegal,
+             bool_or(COALESCE(extra_type_id = 2, false)) AS wide
       FROM (SELECT DISTINCT * FROM extra_runs) GROUP BY 1, 2, 3, 4),
 w AS (SELECT match_id, innings_no, over_id, ball_id, COUNT(*) AS wicket_rows,
              COUNT(CASE WHEN kind_out <> 8 THEN 1 END) AS wickets, COUNT(player_out) AS dismissed,
@@ -286,6 +290,7 @@ w AS (SELECT match_id, innings_no, over_id, ball_id, COUNT(*) AS wicket_rows,
       FROM (SELECT DISTINCT * FROM wicket_taken) GROUP BY 1, 2, 3, 4),
 s AS (SELECT d.*, COALESCE(d.runs_scored, 0) AS bat_runs, COALESCE(x.extras, 0) AS extras,
              COALESCE(x.bowler_extras, 0) AS bowler_extras, COALESCE(x.illegal, false) AS illegal,
+             COALESCE(x.wide, false) AS wide,
              COALESCE(w.wicket_rows, 0) AS wicket_rows, COALESCE(w.wickets, 0) AS wickets,
              COALESCE(w.dismissed, 0) AS dismissed, COALESCE(w.bowler_wickets, 0) AS bowler_wickets
       FROM d LEFT JOIN x USING (match_id, innings_no, over_id, ball_id)
