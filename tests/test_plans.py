@@ -35,3 +35,18 @@ def test_filter_reaches_the_scan(sf001):
     from crease.plans import selection
     plan = _plan(selection.retention_shortlist(sf001))
     assert "PushedFilters: [IsNotNull(team_batting), EqualTo(team_batting,2)" in plan
+
+
+def test_scorecards_move_each_feed_once(spark, sf001):
+    from crease.plans import scorecards
+    # With broadcasts off (as when the match ids are too many to broadcast),
+    # deliveries, extras, wickets and the match ids are each shuffled once by
+    # match_id, and the per-innings totals need no further shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(scorecards.innings_totals(sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 4
+    assert all("hashpartitioning(match_id#" in line and ", 8)" in line for line in exchanges)
