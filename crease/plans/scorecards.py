@@ -9,7 +9,7 @@ on that key reuse its partitioning and only the small side moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import innings_phase, ratio
@@ -145,30 +145,48 @@ def season_batting_leaders(t: LeagueTables, k: int = 5) -> DataFrame:
                     "runs", "balls"))
 
 
-def player_career_summary(t: LeagueTables) -> DataFrame:
-    """Career batting and bowling totals and the span of seasons, for every player id."""
-    scored = scored_deliveries(t)
+def _both_roles(scored: DataFrame, batting: dict[str, Column], bowling: dict[str, Column]) -> DataFrame:
+    """One row per delivery and role: the striker with ``batting`` values, the bowler with ``bowling`` values.
+
+    Both dicts name the same measures; a measure missing from one role is 0
+    there.  Rows of a delivery without a recorded bowler keep only the
+    batting role.  One pass over the deliveries serves both roles.
+    """
+    names = list(dict.fromkeys([*batting, *bowling]))
     zero = F.lit(0).cast("long")
-    batting = scored.groupBy("match_id", F.col("striker").alias("player_id")).agg(
-        F.sum("bat_runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls_faced"),
-        zero.alias("balls_bowled"), zero.alias("wickets"))
-    bowling = (scored.filter(F.col("bowler").isNotNull())
-               .groupBy("match_id", F.col("bowler").alias("player_id")).agg(
-                   zero.alias("runs"), zero.alias("balls_faced"),
-                   F.count(F.lit(1)).alias("balls_bowled"),
-                   F.sum("dismissed").cast("long").alias("wickets")))
-    per_player = (batting.unionByName(bowling)
-                  .join(_seasons_of_matches(t), "match_id", "left")
+
+    def role(player: str, values: dict[str, Column]) -> Column:
+        return F.struct(F.col(player).alias("player_id"),
+                        *[values.get(n, zero).cast("long").alias(n) for n in names])
+
+    rows = scored.select("match_id", F.explode(F.array(role("striker", batting), role("bowler", bowling)))
+                         .alias("r"))
+    return rows.select("match_id", "r.*").filter(F.col("player_id").isNotNull())
+
+
+def player_career_summary(t: LeagueTables) -> DataFrame:
+    """Career batting and bowling totals and the span of seasons, for every player id.
+
+    Both roles come from one pass over the deliveries, summed per match and
+    player inside the by-match layout of the cleaned feed before the seasons
+    are attached and the careers summed.
+    """
+    one = F.lit(1)
+    roles = _both_roles(scored_deliveries(t),
+                        {"runs": F.col("bat_runs"), "balls_faced": one},
+                        {"balls_bowled": one, "wickets": F.col("dismissed")})
+    counts = ["runs", "balls_faced", "balls_bowled", "wickets"]
+    per_match = roles.groupBy("match_id", "player_id").agg(*[F.sum(c).alias(c) for c in counts])
+    per_player = (per_match.join(_seasons_of_matches(t), "match_id", "left")
                   .groupBy("player_id")
-                  .agg(F.count_distinct("match_id").alias("matches"),
-                       F.sum("runs").alias("runs"), F.sum("balls_faced").alias("balls_faced"),
-                       F.sum("balls_bowled").alias("balls_bowled"), F.sum("wickets").alias("wickets"),
+                  .agg(F.count(F.lit(1)).alias("matches"), *[F.sum(c).alias(c) for c in counts],
                        F.min("season_year").alias("first_season"),
                        F.max("season_year").alias("last_season")))
-    counts = ["matches", "runs", "balls_faced", "balls_bowled", "wickets"]
+    zero = F.lit(0).cast("long")
+    columns = ["matches", *counts]
     return (t.player.select("player_id", "player_name").join(per_player, "player_id", "left")
             .select("player_id", "player_name",
-                    *[F.coalesce(F.col(c), zero).alias(c) for c in counts],
+                    *[F.coalesce(F.col(c), zero).alias(c) for c in columns],
                     "first_season", "last_season"))
 
 
@@ -180,29 +198,22 @@ def career_averages(t: LeagueTables) -> DataFrame:
     per wicket credited to the bowler (run outs, retired hurt and
     obstruction are not); economy is runs conceded per six legal balls and
     bowling strike rate legal balls per wicket.  Averages are NULL when
-    their divisor is 0.
+    their divisor is 0.  Batting and bowling come from one pass over the
+    deliveries; dismissals are credited to the player out.
     """
     scored = scored_deliveries(t)
+    legal = F.when(~F.col("illegal"), 1).otherwise(0)
+    roles = _both_roles(scored, {"runs": F.col("bat_runs")},
+                        {"runs_conceded": F.col("bat_runs") + F.col("bowler_extras"),
+                         "legal_balls": legal, "bowler_wickets": F.col("bowler_wickets")})
     zero = F.lit(0).cast("long")
-    batting = scored.groupBy(F.col("striker").alias("player_id")).agg(
-        F.sum("bat_runs").cast("long").alias("runs"), zero.alias("dismissals"),
-        zero.alias("runs_conceded"), zero.alias("legal_balls"), zero.alias("bowler_wickets"))
     outs = (distinct_wickets(t).filter(F.col("kind_out") != RETIRED_HURT)
             .join(clean_deliveries(t).clean.select(*DELIVERY_KEY), DELIVERY_KEY, "left_semi")
-            .groupBy(F.col("player_out").alias("player_id"))
-            .agg(zero.alias("runs"), F.count(F.lit(1)).alias("dismissals"), zero.alias("runs_conceded"),
-                 zero.alias("legal_balls"), zero.alias("bowler_wickets")))
-    bowling = (scored.filter(F.col("bowler").isNotNull())
-               .groupBy(F.col("bowler").alias("player_id"))
-               .agg(zero.alias("runs"), zero.alias("dismissals"),
-                    F.sum(F.col("bat_runs") + F.col("bowler_extras")).cast("long").alias("runs_conceded"),
-                    F.count_if(~F.col("illegal")).alias("legal_balls"),
-                    F.sum("bowler_wickets").cast("long").alias("bowler_wickets")))
-    totals = (batting.unionByName(outs).unionByName(bowling)
-              .groupBy("player_id").agg(*[F.sum(c).alias(c) for c in
-                                          ("runs", "dismissals", "runs_conceded", "legal_balls",
-                                           "bowler_wickets")]))
+            .select(F.col("player_out").alias("player_id"), F.lit(1).cast("long").alias("dismissals")))
     counts = ["runs", "dismissals", "runs_conceded", "legal_balls", "bowler_wickets"]
+    totals = (roles.drop("match_id").withColumn("dismissals", zero)
+              .unionByName(outs, allowMissingColumns=True)
+              .groupBy("player_id").agg(*[F.sum(c).alias(c) for c in counts]))
     return (t.player.select("player_id", "player_name").join(totals, "player_id", "left")
             .select("player_id", "player_name", *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
             .withColumn("batting_average", ratio("runs", "dismissals"))
