@@ -84,12 +84,27 @@ def merge_deliveries(target: DataFrame, batch: DataFrame, matches: DataFrame) ->
     New keys are inserted; a stored row is replaced only by a batch row with
     a greater ``loaded_at``.  Batch rows of unknown matches are quarantined.
     Merging the same batch again changes nothing.
+
+    Only the batch is grouped by delivery key.  Its newest rows meet the
+    stored table (one row per key) in an inner join on the key, which Spark
+    may broadcast from either side; the keys found in both are split into
+    those the batch replaces and those where the stored row stays.  When
+    adaptive execution measures the batch as small, the stored table is
+    scanned but never shuffled; a large batch takes shuffled joins with the
+    same result.
     """
     known = _known_matches(matches)
     arriving = batch.select(*DELIVERY_COLUMNS)
-    merged = latest_per_delivery(
-        target.select(*DELIVERY_COLUMNS).unionByName(arriving.join(known, "match_id", "left_semi")))
-    return Cleaned(merged.select(*DELIVERY_COLUMNS), arriving.join(known, "match_id", "left_anti"))
+    newest = latest_per_delivery(arriving.join(known, "match_id", "left_semi"))
+    stored = target.select(*DELIVERY_COLUMNS)
+    both = (stored.select(*DELIVERY_KEY, F.col("loaded_at").alias("stored_at"))
+            .join(newest.select(*DELIVERY_KEY, F.col("loaded_at").alias("batch_at")), DELIVERY_KEY))
+    newer = F.col("batch_at") > F.col("stored_at")
+    replaced = both.filter(newer).select(*DELIVERY_KEY)
+    stays = both.filter(~newer).select(*DELIVERY_KEY)
+    winners = newest.join(stays, DELIVERY_KEY, "left_anti")
+    kept = stored.join(replaced, DELIVERY_KEY, "left_anti")
+    return Cleaned(kept.unionByName(winners), arriving.join(known, "match_id", "left_anti"))
 
 
 def clean_matches(t: LeagueTables) -> Cleaned:

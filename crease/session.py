@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     # Let a join on (match_id, innings_no, over_id, ball_id) reuse a layout
     # hash-partitioned by match_id alone (see operators.cleaning.by_match).
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A union that reports its children's hash partitioning can fail at run
+    # time ("Can't zip RDDs with unequal numbers of partitions") once adaptive
+    # execution coalesces the children differently, e.g. when a merged
+    # delivery table is merged again within one plan.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
