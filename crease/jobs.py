@@ -264,6 +264,18 @@ def chase_success_by_target(spark, data_dir):
     return scoring.chase_success_by_target(_t(spark, data_dir))
 
 
+def highest_individual_scores(spark, data_dir):
+    return scoring.highest_individual_scores(_t(spark, data_dir))
+
+
+def best_bowling_figures(spark, data_dir):
+    return scoring.best_bowling_figures(_t(spark, data_dir))
+
+
+def match_margins(spark, data_dir):
+    return scoring.match_margins(_t(spark, data_dir))
+
+
 # Players and data quality
 def namesake_players(spark, data_dir):
     return players.namesake_players(_t(spark, data_dir))

@@ -85,6 +85,9 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "batter_bowler_matchups": scoring.batter_bowler_matchups,
     "innings_progression": scoring.innings_progression,
     "chase_success_by_target": scoring.chase_success_by_target,
+    "highest_individual_scores": scoring.highest_individual_scores,
+    "best_bowling_figures": scoring.best_bowling_figures,
+    "match_margins": scoring.match_margins,
     "namesake_players": players.namesake_players,
     "player_appearances": players.player_appearances,
     "column_profile": quality.column_profile,
