@@ -50,3 +50,45 @@ def test_scorecards_move_each_feed_once(spark, sf001):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 4
     assert all("hashpartitioning(match_id#" in line and ", 8)" in line for line in exchanges)
+
+
+def _nearest_exchange(plan: str, marker: str) -> list[str | None]:
+    """For each scan line containing ``marker``: the first Exchange on its way to the root, if any."""
+    lines = plan.splitlines()
+
+    def depth(line: str) -> int:
+        return next((i for i, ch in enumerate(line) if ch.isalnum()), len(line))
+
+    found = []
+    for i, line in enumerate(lines):
+        if "FileScan" not in line or marker not in line:
+            continue
+        level, exchange = depth(line), None
+        for above in reversed(lines[:i]):
+            if above.strip() and depth(above) < level:
+                level = depth(above)
+                node = above.lstrip(" :+-")
+                if "Exchange" in node.split(" ")[0]:
+                    exchange = node.split(" ")[0]
+                    break
+        found.append(exchange)
+    return found
+
+
+def test_merge_scans_the_stored_table_without_shuffling_it(spark, sf001, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from crease.operators import cleaning
+    cut = F.lit(dt.datetime(2026, 1, 1))
+    location = f"{scratch}/merge-plan-target"
+    cleaning.clean_deliveries(sf001).clean.filter(F.col("loaded_at") < cut).write.parquet(location)
+    target = spark.read.parquet(location)
+    batch = sf001.ball_by_ball.filter(F.col("loaded_at") >= cut)
+    merged = cleaning.merge_deliveries(target, batch, sf001.matches).clean
+    merged.write.format("noop").mode("overwrite").save()
+    # Stored rows are only streamed through joins or, when Spark finds them
+    # small, broadcast; they never enter a shuffle.
+    nearest = _nearest_exchange(_plan(merged), "merge-plan-target")
+    assert nearest and all(e in (None, "BroadcastExchange") for e in nearest)
