@@ -99,7 +99,10 @@ def merge_deliveries(target: DataFrame, batch: DataFrame, matches: DataFrame) ->
     stored = target.select(*DELIVERY_COLUMNS)
     both = (stored.select(*DELIVERY_KEY, F.col("loaded_at").alias("stored_at"))
             .join(newest.select(*DELIVERY_KEY, F.col("loaded_at").alias("batch_at")), DELIVERY_KEY))
-    newer = F.col("batch_at") > F.col("stored_at")
+    # Every key found in both lands in exactly one of the two sets, even if a
+    # time were missing (a timed row beats an untimed one).
+    batch_at, stored_at = F.col("batch_at"), F.col("stored_at")
+    newer = F.coalesce(batch_at > stored_at, stored_at.isNull() & batch_at.isNotNull())
     replaced = both.filter(newer).select(*DELIVERY_KEY)
     stays = both.filter(~newer).select(*DELIVERY_KEY)
     winners = newest.join(stays, DELIVERY_KEY, "left_anti")
