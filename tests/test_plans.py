@@ -92,3 +92,22 @@ def test_merge_scans_the_stored_table_without_shuffling_it(spark, sf001, scratch
     # small, broadcast; they never enter a shuffle.
     nearest = _nearest_exchange(_plan(merged), "merge-plan-target")
     assert nearest and all(e in (None, "BroadcastExchange") for e in nearest)
+
+
+def test_by_match_layout_has_no_hot_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from crease.operators.cleaning import by_match
+    # One team bats in about a tenth of all deliveries, but a match holds only
+    # a few hundred, so hashing by match spreads the feed evenly.  Coalescing
+    # is switched off so the layout itself is measured, not the merged tasks.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = [r["rows"] for r in by_match(sf001.ball_by_ball)
+                 .groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) <= 1.5 * (sum(sizes) / len(sizes))
