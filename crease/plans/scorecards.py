@@ -252,11 +252,33 @@ def bowler_spells(t: LeagueTables) -> DataFrame:
                  F.sum("runs_conceded").alias("runs_conceded"), F.sum("wickets").alias("wickets")))
 
 
+def innings_pair(t: LeagueTables) -> DataFrame:
+    """Per match, its first and second innings side by side, from one pass over the innings totals.
+
+    ``setting_team``/``first_total`` and ``chasing_team``/``second_total``/
+    ``second_wickets`` come from innings 1 and 2; ``has_first`` and
+    ``has_second`` are true when that innings has deliveries (NULL otherwise).
+    The grouping by match runs inside the by-match layout of the cleaned feed.
+    """
+    innings = F.col("innings_no")
+
+    def of(number: int, column: Column) -> Column:
+        return F.max(F.when(innings == number, column))
+
+    return innings_totals(t).groupBy("match_id").agg(
+        of(1, F.col("team_batting")).alias("setting_team"),
+        of(1, F.col("total")).alias("first_total"),
+        of(1, F.lit(True)).alias("has_first"),
+        of(2, F.col("team_batting")).alias("chasing_team"),
+        of(2, F.col("total")).alias("second_total"),
+        of(2, F.col("wickets")).alias("second_wickets"),
+        of(2, F.lit(True)).alias("has_second"))
+
+
 def match_results_summary(t: LeagueTables) -> DataFrame:
     """One line per match: teams, venue, toss, both innings totals and the winner."""
-    totals = innings_totals(t).groupBy("match_id").agg(
-        F.max(F.when(F.col("innings_no") == 1, F.col("total"))).alias("first_innings"),
-        F.max(F.when(F.col("innings_no") == 2, F.col("total"))).alias("second_innings"))
+    totals = innings_pair(t).select("match_id", F.col("first_total").alias("first_innings"),
+                                    F.col("second_total").alias("second_innings"))
     return (unique_matches(t)
             .join(t.season, "season_id")
             .join(t.venue, "venue_id", "left")
@@ -266,18 +288,10 @@ def match_results_summary(t: LeagueTables) -> DataFrame:
 
 
 def venue_first_innings_average(t: LeagueTables) -> DataFrame:
-    """Mean first-innings total and matches won by the chasing side, per venue.
-
-    Both innings of a match are read from one pass over the innings totals.
-    """
-    innings = F.col("innings_no")
-    per_match = innings_totals(t).groupBy("match_id").agg(
-        F.max(F.when(innings == 1, F.col("total"))).alias("first_total"),
-        F.max(F.when(innings == 1, F.lit(True))).alias("has_first"),
-        F.max(F.when(innings == 2, F.col("team_batting"))).alias("chasing_team"))
+    """Mean first-innings total and matches won by the chasing side, per venue."""
     return (unique_matches(t)
             .join(t.venue, "venue_id")
-            .join(per_match.filter(F.col("has_first")), "match_id")
+            .join(innings_pair(t).filter(F.col("has_first")), "match_id")
             .groupBy("venue_id", "venue_name")
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.avg("first_total").alias("avg_first_innings"),
