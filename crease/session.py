@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are tuned for.  Adaptive execution re-plans joins at
 # run time (broadcasting a side only when its measured size is under the
@@ -65,15 +66,30 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; intermediate tables live under it.
 
-    Streaming jobs keep their progress under it.  It must be set by the
-    cluster (or, in tests, by the caller); a machine-local default would not
-    survive the loss of an executor host.
+    A cluster must set it to storage that every executor reaches.  Only a
+    session whose executors all run on this machine (a ``local`` master) gets
+    a folder of its own when the setting is missing.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        configured = tempfile.mkdtemp(prefix="crease-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder in the shared checkpoint folder and read it back.
+
+    Cuts the lineage: a lost executor costs a re-read, never a recomputation.
+    Every call writes a folder of its own, so retries and parallel jobs never
+    meet, and old folders are left to the storage's retention policy.
+    """
+    path = f"{checkpoint_root(spark)}/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
