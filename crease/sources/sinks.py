@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import new_run_id
 from crease.sources.schemas import SCHEMAS, TABLE_NAMES
 from crease.sources.store import TableStore
 from crease.sources.tables import LeagueTables
@@ -18,7 +19,8 @@ VENUE_NAME_LIMIT = 100
 def save_venue_record(record: DataFrame, store: TableStore, table: str = "venue_record") -> DataFrame:
     """Store a team's venue record in a typed table and return the table's rows.
 
-    The table is declared ``venue_name VARCHAR(100), wins INT DEFAULT 0,
+    The table is new: its name is ``table`` and the run's id, so tables that
+    exist stay as they are.  It is declared ``venue_name VARCHAR(100), wins INT DEFAULT 0,
     losses INT DEFAULT 0`` at this run's location.  Names longer than 100
     characters are neither cut nor inserted: they go to a quarantine table.
     """
@@ -26,12 +28,12 @@ def save_venue_record(record: DataFrame, store: TableStore, table: str = "venue_
     location = store.path(table)
     fits = F.length("venue_name") <= VENUE_NAME_LIMIT
     store.write(f"{table}_quarantine", record.filter(~fits))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({VENUE_RECORD_DDL}) USING parquet LOCATION '{location}'")
+    named = f"{table}_{new_run_id().replace('-', '_')}".lower()
+    spark.sql(f"CREATE TABLE {named} ({VENUE_RECORD_DDL}) USING parquet LOCATION '{location}'")
     (record.filter(fits)
      .select("venue_name", F.col("wins").cast("int"), F.col("losses").cast("int"))
-     .write.insertInto(table))
-    return spark.table(table).select(F.col("venue_name").cast("string"), "wins", "losses")
+     .write.insertInto(named))
+    return spark.table(named).select(F.col("venue_name").cast("string"), "wins", "losses")
 
 
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crease.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -85,22 +92,68 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
-# Locations whose footers this application has already checked.
-_CHECKED: set[tuple[str, str]] = set()
+# Files whose footers were found right: (table, path, length, modification time).
+_CHECKED: set[tuple[str, str, int, int]] = set()
+
+
+def _data_files(spark: SparkSession, location: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every data file under a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = []
+    while listed.hasNext():
+        f = listed.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return files
+
+
+def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The schema in each file's footer as JSON; NULL where only Spark can open the store."""
+    for batch in batches:
+        found = []
+        for path in batch["path"]:
+            try:
+                store, inner = fs.FileSystem.from_uri(path if "://" in path else path.replace(":/", ":///", 1))
+            except (pa.ArrowInvalid, OSError):
+                found.append(None)
+                continue
+            with store.open_input_file(inner) as f:
+                found.append(from_arrow_schema(pq.read_schema(f)).json())
+        yield pd.DataFrame({"path": batch["path"], "found": found})
+
+
+def check_files(spark: SparkSession, location: str, name: str) -> None:
+    """Raise :class:`SchemaMismatch` unless every file under ``location`` has the declared columns.
+
+    Only footers are read, and only those of files that are new or changed
+    since this process last looked; many of them are read by Spark tasks.
+    """
+    new = [f for f in _data_files(spark, location) if (name, *f) not in _CHECKED]
+    paths = [path for path, _, _ in new]
+    if len(paths) > 1:
+        rows = (spark.createDataFrame([(p,) for p in paths], "path string")
+                .repartition(min(len(paths), 1000)).mapInPandas(_footer_schemas, "path string, found string"))
+        by_schema = rows.groupBy("found").agg(F.collect_list("path").alias("paths")).collect()
+        for row in by_schema:
+            if row.found:
+                check_schema(T.StructType.fromJson(json.loads(row.found)), name)
+        paths = [p for row in by_schema if not row.found for p in row.paths]
+    for path in paths:
+        check_schema(spark.read.parquet(path).schema, name)
+    _CHECKED.update((name, *f) for f in new)
 
 
 def read_table(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read one table's Parquet data with its declared schema.
 
-    With ``validate`` the file footer is checked first (a metadata read, no
-    scan), so a missing column or a changed type fails the job instead of
-    being filled with NULLs.  A location is checked once per application.
+    With ``validate`` the footers of all files are checked first, so a missing
+    column or a changed type in any of them fails the job instead of being
+    filled with NULLs.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    seen = (spark.sparkContext.applicationId, location)
-    if validate and seen not in _CHECKED:
-        check_schema(spark.read.parquet(location).schema, name)
-        _CHECKED.add(seen)
+    if validate:
+        check_files(spark, location, name)
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 

@@ -20,6 +20,7 @@ rows under the same ``batch_id``.
 from __future__ import annotations
 
 import io
+import json
 import sys
 from typing import Iterator
 
@@ -79,7 +80,7 @@ def _current(state, batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, list
         stored, emitted_json = state.get
         frames.insert(0, pd.read_json(io.StringIO(stored), orient="split", dtype=False,
                                        convert_dates=False, keep_default_dates=False))
-        emitted = pd.read_json(io.StringIO(emitted_json), orient="split", typ="series").tolist()
+        emitted = json.loads(emitted_json)
     rows = pd.concat(frames, ignore_index=True)
     rows = (rows.sort_values("loaded_at", kind="stable")
             .drop_duplicates(["innings_no", "over_id", "ball_id"], keep="last"))
@@ -112,7 +113,7 @@ def _batting_tally(key, batches, state):
     if gone:
         out = pd.concat([out, pd.DataFrame({"striker": gone, "runs": 0, "balls": 0})], ignore_index=True)
     state.update((rows.to_json(orient="split", index=False),
-                  pd.Series(out.loc[out["balls"] > 0, "striker"].tolist()).to_json(orient="split")))
+                  json.dumps(out.loc[out["balls"] > 0, "striker"].tolist())))
     out.insert(0, "match_id", match_id)
     yield out[["match_id", "striker", "runs", "balls"]]
 

@@ -159,3 +159,23 @@ def test_bowler_spells_split_on_a_gap_of_more_than_one_over(spark):
         "spell_no", "first_over", "last_over", "overs", "legal_balls", "runs_conceded", "wickets"))
     # Over 9 had a wide (not a legal ball, 1 extra run); over 3's run out is not the bowler's.
     assert got == [(1, 1, 5, 3, 3, 3, 0), (2, 9, 11, 2, 1, 3, 1)]
+
+
+def test_team_season_trend_compares_with_a_season_that_has_only_null_runs(spark):
+    seasons = [(6, 2013), (7, 2014)]
+    t = make_tables(spark, season=seasons, matches=[(1, 2, 1, 6, 1, 2, 2, 2), (2, 2, 1, 7, 1, 2, 2, 2)],
+                    ball_by_ball=[(m, i, 1, 1, i, 3 - i, 1, 3, None if m == 1 else 4) for m in (1, 2) for i in (1, 2)],
+                    wicket_taken=[(m, i, 1, 1, 1) for m in (1, 2) for i in (1, 2)])
+    assert rows_of(teams.team_season_trend(t)) == [
+        ("Alpha", 2014, 4, 1, None, 1, "Same"), ("Bravo", 2014, 4, 1, None, 1, "Same")]
+
+
+def test_team_wickets_per_match_both_joins(micro):
+    # Match 1 has one wicket and match 2 three; without the innings in the key both sides get all of them.
+    assert rows_of(teams.team_wickets_per_match(micro)) == [("Alpha", 2.0), ("Bravo", 2.0)]
+    assert rows_of(teams.team_wickets_per_match_corrected(micro)) == [("Alpha", 1.5), ("Bravo", 1.0)]
+
+
+def test_team_toss_impact_counts_no_result_as_not_won(micro):
+    assert rows_of(venues.team_toss_impact(micro)) == [
+        ("Alpha", "bat", 100.0), ("Bravo", "bat", 100.0), ("Charlie", "field", 0.0)]

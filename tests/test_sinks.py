@@ -33,6 +33,29 @@ def test_wrong_type_or_missing_column_fails(spark, scratch):
         read_table(spark, bad, "team")
 
 
+def test_a_bad_second_file_and_a_replaced_file_fail(spark, scratch):
+    from crease.sources.tables import read_table
+    base = f"{scratch}/changing-tables"
+    good = spark.createDataFrame([(1, 2013)], "season_id long, season_year int").coalesce(1)
+    good.write.parquet(f"{base}/season.parquet")
+    assert read_table(spark, base, "season").count() == 1
+    good.select("season_id").write.mode("append").parquet(f"{base}/season.parquet")
+    with pytest.raises(SchemaMismatch, match="season_year"):
+        read_table(spark, base, "season")
+    good.select("season_id").write.mode("overwrite").parquet(f"{base}/season.parquet")
+    with pytest.raises(SchemaMismatch, match="season_year"):
+        read_table(spark, base, "season")
+
+
+def test_an_existing_table_of_the_same_name_is_kept(spark, scratch):
+    spark.range(3).write.saveAsTable("venue_record")
+    record = venues.team_venue_record(make_tables(spark), 2)
+    for run in range(2):
+        stored = sinks.save_venue_record(record, TableStore(spark, f"{scratch}/store-kept-{run}"))
+        assert rows_of(stored) == rows_of(record)
+    assert spark.table("venue_record").count() == 3
+
+
 def test_save_venue_record_round_trip_and_long_names(spark, scratch):
     long_name = "Ground " + "x" * 120
     t = make_tables(spark, venue=[(1, "North Park"), (2, long_name)])
@@ -47,8 +70,9 @@ def test_venue_record_table_has_defaults(spark, scratch):
     t = make_tables(spark)
     store = TableStore(spark, f"{scratch}/store-defaults")
     sinks.save_venue_record(venues.team_venue_record(t, 2), store, table="venue_record_defaults")
-    spark.sql("INSERT INTO venue_record_defaults (venue_name) VALUES ('Fresh Ground')")
-    row = spark.table("venue_record_defaults").filter(F.col("venue_name") == "Fresh Ground").first()
+    (name,) = [x.name for x in spark.catalog.listTables() if x.name.startswith("venue_record_defaults_")]
+    spark.sql(f"INSERT INTO {name} (venue_name) VALUES ('Fresh Ground')")
+    row = spark.table(name).filter(F.col("venue_name") == "Fresh Ground").first()
     assert (row.wins, row.losses) == (0, 0)
 
 

@@ -53,3 +53,18 @@ def test_running_scores_on_odd_tables_equal_innings_totals(spark, odd, scratch):
     parts = [odd.ball_by_ball.filter(early), odd.ball_by_ball.filter(~early)]
     got = _run(spark, odd, parts, live.live_innings_scores, live.read_innings_scores, scratch)
     assert rows_of(got) == rows_of(innings_totals(odd))
+
+
+def test_a_match_over_several_batches_keeps_its_score(spark, scratch):
+    """One match arrives in three parts with a repeat, a correction and a late row; the query restarts between them."""
+    t0, t1 = dt.datetime(2013, 4, 1), dt.datetime(2013, 4, 3)
+    t = make_tables(spark)
+    parts = [[(1, 1, 1, 1, 2, 1, 1, 3, 4, t0)],
+             [(1, 1, 1, 1, 2, 1, 1, 3, 4, t0), (1, 1, 1, 3, 2, 1, 2, 3, 1, t0)],
+             [(1, 1, 1, 1, 2, 1, 1, 3, 6, t1), (1, 1, 1, 2, 2, 1, 1, 3, 0, t0)]]
+    frames = [spark.createDataFrame(rows, t.ball_by_ball.schema) for rows in parts]
+    got = _run(spark, t, frames, live.live_innings_scores, live.read_innings_scores, scratch)
+    whole = make_tables(spark, ball_by_ball=[r for rows in parts for r in rows])
+    assert rows_of(got) == rows_of(innings_totals(whole))
+    # 6 + 0 + 1 off the bat, one extra run on the second ball, one wicket on the third
+    assert [(r.bat_runs, r.extras, r.wickets) for r in got.collect()] == [(7, 1, 1)]
