@@ -48,7 +48,7 @@ def test_a_bad_second_file_and_a_replaced_file_fail(spark, scratch):
 
 
 def test_an_existing_table_of_the_same_name_is_kept(spark, scratch):
-    spark.range(3).write.saveAsTable("venue_record")
+    spark.range(3).write.option("path", f"{scratch}/own-venue-record").saveAsTable("venue_record")
     record = venues.team_venue_record(make_tables(spark), 2)
     for run in range(2):
         stored = sinks.save_venue_record(record, TableStore(spark, f"{scratch}/store-kept-{run}"))
