@@ -62,7 +62,8 @@ def numbered(spark: SparkSession, rows: DataFrame, order: list[str]) -> DataFram
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     begins = ranged.groupBy("range").count().select(
         "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begins"))
-    return ranged.join(begins, "range").withColumn(
+    # one row per range, so this side is always small
+    return ranged.join(F.broadcast(begins), "range").withColumn(
         "row_number", F.col("begins") + F.col("id_in_range")).drop("range", "id_in_range", "begins")
 
 
