@@ -1,14 +1,15 @@
-"""Running innings scores and batting tallies from the delivery feed.
-
-The feed is read with Structured Streaming from a landing folder of Parquet
-files.  Deliveries of unknown matches are dropped by a stream-static semi
-join, and each delivery picks up its extras and dismissals from static
-per-delivery summaries.  State is kept per match with
-``applyInPandasWithState``: the current version of every delivery of that
-match (a correction with a later ``loaded_at`` replaces the stored version,
-an exact repeat changes nothing, and a late row updates its match whenever
-it arrives).  Each micro-batch emits the fresh totals of the matches it
-touched.
+"""Running innings scores and batting tallies from the league's live feeds.
+
+Matches, deliveries, extras and dismissals each arrive as Parquet files in a
+landing folder of their own, in any order.  Structured Streaming reads them as
+one stream of events per match, so a micro-batch touches only new rows, and a
+match, an extra or a wicket that comes after its delivery still counts.
+
+State is kept per match with ``applyInPandasWithState``: the current version of
+every delivery (a correction with a later ``loaded_at`` replaces the stored
+version, an exact repeat changes nothing) and the distinct extras and
+dismissals.  Each micro-batch emits the fresh totals of the matches it touched;
+a match stays silent until its own row has arrived.
 
 Results go to an append-only change log (``batch_id`` per micro-batch);
 :func:`read_latest` returns the newest row per key.  Progress and state live
@@ -19,10 +20,10 @@ rows under the same ``batch_id``.
 
 from __future__ import annotations
 
-import io
 import json
 import sys
-from typing import Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,91 +32,115 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from crease.plans.scorecards import _extras_per_delivery, _wickets_per_delivery
-from crease.sources.schemas import DELIVERY_KEY, SCHEMAS
-from crease.sources.tables import LeagueTables
+from crease.sources.schemas import NO_BALLS, RETIRED_HURT, SCHEMAS, WIDES
 
 # The per-match state functions below are shipped to executors by value, so
 # executors need pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "deliveries string, emitted string"
-# Per-delivery values the state keeps for a match.
-STATE_COLUMNS = ["innings_no", "over_id", "ball_id", "loaded_at", "team_batting", "team_bowling",
-                 "striker", "bat_runs", "extras", "illegal", "wickets"]
+# What a match keeps of each feed's rows, after the place of the delivery.
+PLACE = ["innings_no", "over_id", "ball_id"]
+KEPT = {
+    "matches": [],
+    "ball_by_ball": [*PLACE, "loaded_at", "team_batting", "team_bowling", "striker", "runs_scored"],
+    "extra_runs": [*PLACE, "extra_type_id", "extra_runs"],
+    "wicket_taken": [*PLACE, "player_out", "kind_out"],
+}
+STATE_SCHEMA = "match string"
 
 INNINGS_SCHEMA = ("match_id long, innings_no int, team_batting long, team_bowling long, bat_runs long, "
                   "extras long, total long, wickets long, legal_balls long")
 TALLY_SCHEMA = "match_id long, striker long, runs long, balls long"
 
 
-def read_delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Delivery rows arriving as Parquet files under ``landing`` (read in arrival order)."""
-    return (spark.readStream.schema(SCHEMAS["ball_by_ball"])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing))
-
-
-def enrich(deliveries: DataFrame, t: LeagueTables) -> DataFrame:
-    """Keep deliveries of known matches and attach per-delivery extras and dismissals."""
-    known = t.matches.select("match_id").distinct()
-    return (deliveries.join(known, "match_id", "left_semi")
-            .join(_extras_per_delivery(t), DELIVERY_KEY, "left")
-            .join(_wickets_per_delivery(t), DELIVERY_KEY, "left")
-            .select("match_id", "innings_no", "over_id", "ball_id",
-                    F.unix_micros("loaded_at").alias("loaded_at"),
-                    "team_batting", "team_bowling", "striker",
-                    F.coalesce("runs_scored", F.lit(0)).cast("long").alias("bat_runs"),
-                    F.coalesce("extras", F.lit(0)).cast("long").alias("extras"),
-                    F.coalesce("illegal", F.lit(False)).alias("illegal"),
-                    F.coalesce("wickets", F.lit(0)).cast("long").alias("wickets")))
-
-
-def _current(state, batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, list]:
-    """Merge new rows into a match's stored deliveries, newest ``loaded_at`` per delivery."""
-    frames = [pdf[STATE_COLUMNS] for pdf in batches]
-    emitted: list = []
+def read_feeds(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> dict[str, DataFrame]:
+    """The four live feeds, each from the Parquet files that arrive under ``<landing>/<table>``.
+
+    The folders must exist when a job starts; they may be empty.
+    """
+    return {name: (spark.readStream.schema(SCHEMAS[name])
+                   .option("maxFilesPerTrigger", files_per_trigger)
+                   .option("recursiveFileLookup", "true")
+                   .parquet(f"{landing}/{name}"))
+            for name in KEPT}
+
+
+def _events(feeds: dict[str, DataFrame], names: list[str]) -> DataFrame:
+    """The named feeds as one stream ``(match_id, feed, row)``, each row a JSON list of its kept values."""
+    def as_number(column: str):
+        return F.unix_micros(column) if column == "loaded_at" else F.col(column).cast("long")
+
+    parts = [feeds[name].filter("match_id IS NOT NULL").select(
+        "match_id", F.lit(name).alias("feed"),
+        F.to_json(F.array(*map(as_number, KEPT[name])).cast("array<bigint>")).alias("row")) for name in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _updated(state, batches: Iterator[pd.DataFrame]) -> dict:
+    """The stored match with new events merged in.
+
+    ``ball_by_ball`` maps the place of a delivery to its newest version; extras
+    and dismissals are kept as distinct rows.
+    """
     if state.exists:
-        stored, emitted_json = state.get
-        frames.insert(0, pd.read_json(io.StringIO(stored), orient="split", dtype=False,
-                                       convert_dates=False, keep_default_dates=False))
-        emitted = json.loads(emitted_json)
-    rows = pd.concat(frames, ignore_index=True)
-    rows = (rows.sort_values("loaded_at", kind="stable")
-            .drop_duplicates(["innings_no", "over_id", "ball_id"], keep="last"))
-    return rows.reset_index(drop=True), emitted
+        match = json.loads(state.get[0])
+    else:
+        match = {"matches": False, "ball_by_ball": {}, "extra_runs": [], "wicket_taken": [], "reported": []}
+    for batch in batches:
+        for feed, text in zip(batch["feed"], batch["row"]):
+            row = json.loads(text)
+            if feed == "matches":
+                match["matches"] = True
+            elif feed == "ball_by_ball":
+                place = json.dumps(row[:3])
+                known = match["ball_by_ball"].get(place)
+                if known is None or row[3] >= known[3]:
+                    match["ball_by_ball"][place] = row
+            elif row not in match[feed]:
+                match[feed].append(row)
+    return match
+
+
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")]).astype("Int64")
 
 
 def _innings_scores(key, batches, state):
-    (match_id,) = key
-    rows, _ = _current(state, batches)
-    state.update((rows.to_json(orient="split", index=False), "[]"))
-    rows = rows.assign(legal=~rows["illegal"].astype(bool))
-    out = rows.groupby("innings_no", as_index=False).agg(
-        team_batting=("team_batting", "min"), team_bowling=("team_bowling", "min"),
-        bat_runs=("bat_runs", "sum"), extras=("extras", "sum"), wickets=("wickets", "sum"),
-        legal_balls=("legal", "sum"))
-    out.insert(0, "match_id", match_id)
-    out["total"] = out["bat_runs"] + out["extras"]
-    yield out[["match_id", "innings_no", "team_batting", "team_bowling", "bat_runs", "extras",
-               "total", "wickets", "legal_balls"]]
+    match = _updated(state, batches)
+    state.update((json.dumps(match),))
+    if not match["matches"]:
+        return
+    balls = match["ball_by_ball"]
+    extras = [x for x in match["extra_runs"] if json.dumps(x[:3]) in balls]
+    wickets = [w for w in match["wicket_taken"] if json.dumps(w[:3]) in balls]
+    illegal = {json.dumps(x[:3]) for x in extras if x[3] in (WIDES, NO_BALLS)}
+    rows = []
+    for innings in sorted({b[0] for b in balls.values()}):
+        own = {place: b for place, b in balls.items() if b[0] == innings}
+        bat_runs = sum(b[7] or 0 for b in own.values())
+        extra = sum(x[4] or 0 for x in extras if x[0] == innings)
+        rows.append((*key, innings,
+                     min((b[4] for b in own.values() if b[4] is not None), default=None),
+                     min((b[5] for b in own.values() if b[5] is not None), default=None),
+                     bat_runs, extra, bat_runs + extra,
+                     sum(w[0] == innings and w[4] not in (None, RETIRED_HURT) for w in wickets),
+                     len(own.keys() - illegal)))
+    yield _frame(rows, INNINGS_SCHEMA)
 
 
 def _batting_tally(key, batches, state):
-    (match_id,) = key
-    rows, emitted = _current(state, batches)
-    out = rows.groupby("striker", as_index=False).agg(
-        runs=("bat_runs", "sum"), balls=("bat_runs", "size"))
-    # A correction can move a delivery to another striker; a striker left
-    # with no delivery is reported with zero balls so the change log forgets it.
-    gone = sorted(set(emitted) - set(out["striker"].tolist()))
-    if gone:
-        out = pd.concat([out, pd.DataFrame({"striker": gone, "runs": 0, "balls": 0})], ignore_index=True)
-    state.update((rows.to_json(orient="split", index=False),
-                  json.dumps(out.loc[out["balls"] > 0, "striker"].tolist())))
-    out.insert(0, "match_id", match_id)
-    yield out[["match_id", "striker", "runs", "balls"]]
+    match = _updated(state, batches)
+    if match["matches"]:
+        # A correction can move a delivery to another striker; a striker left
+        # with no delivery is reported with zero balls so the change log forgets it.
+        tally = {striker: [0, 0] for striker in match["reported"]}
+        for ball in match["ball_by_ball"].values():
+            runs_balls = tally.setdefault(ball[6], [0, 0])
+            runs_balls[0] += ball[7] or 0
+            runs_balls[1] += 1
+        match["reported"] = [striker for striker, (_, balls) in tally.items() if balls]
+        yield _frame([(*key, striker, *counts) for striker, counts in tally.items()], TALLY_SCHEMA)
+    state.update((json.dumps(match),))
 
 
 def _start(updates: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -129,18 +154,18 @@ def _start(updates: DataFrame, sink: str, checkpoint: str, trigger: dict) -> Str
             .start())
 
 
-def live_innings_scores(deliveries: DataFrame, t: LeagueTables, sink: str, checkpoint: str,
+def live_innings_scores(feeds: dict[str, DataFrame], sink: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Start the running-score job: one row per (match, innings), refreshed as deliveries arrive."""
-    updates = enrich(deliveries, t).groupBy("match_id").applyInPandasWithState(
+    """Start the running-score job: one row per (match, innings), refreshed as any of the feeds brings news."""
+    updates = _events(feeds, list(KEPT)).groupBy("match_id").applyInPandasWithState(
         _innings_scores, INNINGS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return _start(updates, sink, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
-def live_batting_tally(deliveries: DataFrame, t: LeagueTables, sink: str, checkpoint: str,
+def live_batting_tally(feeds: dict[str, DataFrame], sink: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the running tally job: runs and balls per (match, striker)."""
-    updates = enrich(deliveries, t).groupBy("match_id").applyInPandasWithState(
+    updates = _events(feeds, ["matches", "ball_by_ball"]).groupBy("match_id").applyInPandasWithState(
         _batting_tally, TALLY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return _start(updates, sink, checkpoint, trigger or {"processingTime": "10 seconds"})
 
