@@ -18,18 +18,20 @@ from crease.plans import (
     bowling,
     model,
     overview,
+    pairs,
     players,
     quality,
     report,
     scorecards,
     scoring,
     selection,
+    standings,
     teams,
     venues,
 )
 from crease.sources import sinks
 from crease.sources.store import TableStore
-from crease.sources.tables import load_tables
+from crease.sources.tables import load_tables, read_table
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -302,6 +304,28 @@ def approx_innings_total_quantiles(spark, data_dir):
     return approx.approx_innings_total_quantiles(_t(spark, data_dir))
 
 
+# Season standings
+def season_points_table(spark, data_dir):
+    return standings.season_points_table(_t(spark, data_dir))
+
+
+def player_presence_effect(spark, data_dir):
+    return standings.player_presence_effect(_t(spark, data_dir))
+
+
+def team_elo_ratings_by_season(spark, data_dir):
+    return standings.team_elo_ratings_by_season(_t(spark, data_dir))
+
+
+# Reports that need an optional table as well
+def partnerships(spark, data_dir):
+    return pairs.partnerships(_t(spark, data_dir), read_table(spark, data_dir, "batting_partner"))
+
+
+def fielding_summary(spark, data_dir):
+    return pairs.fielding_summary(_t(spark, data_dir), read_table(spark, data_dir, "fielder_credit"))
+
+
 # Learned pre-match win probability
 def match_outcome_model(spark, data_dir):
     return model.match_outcome_model(_t(spark, data_dir))

@@ -21,6 +21,7 @@ from crease.plans import (
     scorecards,
     scoring,
     selection,
+    standings,
     teams,
     venues,
 )
@@ -64,6 +65,9 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "team_wickets_per_match_corrected": teams.team_wickets_per_match_corrected,
     "team_season_record": teams.team_season_record,
     "head_to_head_record": teams.head_to_head_record,
+    "season_points_table": standings.season_points_table,
+    "player_presence_effect": standings.player_presence_effect,
+    "team_elo_ratings_by_season": standings.team_elo_ratings_by_season,
     "team_venue_record": venues.team_venue_record,
     "team_toss_impact": venues.team_toss_impact,
     "venue_toss_impact": venues.venue_toss_impact,

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven league tables.
+"""Declared schemas of the eleven league tables and two optional ones.
 
 Tables are always read with these schemas, never by inference, so a change
 in the files shows up as an error instead of a silently different type.
@@ -34,9 +34,15 @@ SCHEMAS: dict[str, T.StructType] = {
                           ("extra_type_id", I), ("extra_runs", I)),
     "wicket_taken": _schema(("match_id", L), ("innings_no", I), ("over_id", I), ("ball_id", I),
                             ("player_out", L), ("kind_out", I)),
+    "batting_partner": _schema(("match_id", L), ("innings_no", I), ("over_id", I), ("ball_id", I),
+                               ("non_striker", L)),
+    "fielder_credit": _schema(("match_id", L), ("innings_no", I), ("over_id", I), ("ball_id", I),
+                              ("fielder", L)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Read only by the reports that need them, so a league may lack them.
+OPTIONAL_TABLES = ("batting_partner", "fielder_credit")
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name not in OPTIONAL_TABLES)
 
 # One row per delivery in ball_by_ball; extras and wickets hang off it.
 DELIVERY_KEY: list[str] = ["match_id", "innings_no", "over_id", "ball_id"]

@@ -46,7 +46,7 @@ class LeagueTables:
         return self.matches.sparkSession
 
     def table(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in TABLE_NAMES:
             raise KeyError(f"unknown league table {name!r}; expected one of {TABLE_NAMES}")
         return getattr(self, name)
 
