@@ -17,7 +17,7 @@ from crease import jobs
 
 
 def _reports() -> list[str]:
-    hidden = {"merge_into_deliveries", "load_tables"}
+    hidden = {"load_tables", "read_table"}
     return sorted(n for n in dir(jobs) if not n.startswith("_") and n not in hidden
                   and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__)
 

@@ -354,14 +354,6 @@ def clean_wickets(spark, data_dir):
     return _write_cleaned(spark, "clean_wickets", cleaning.clean_wickets(_t(spark, data_dir)))
 
 
-def merge_into_deliveries(spark: SparkSession, target_path: str, batch: DataFrame,
-                          matches: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the clean deliveries stored at ``target_path``; store and return the result."""
-    target = spark.read.parquet(target_path)
-    merged = cleaning.merge_deliveries(target, batch, matches)
-    return _write_cleaned(spark, "clean_deliveries", merged)
-
-
 # Sinks and session views
 def load_league_tables(spark, data_dir):
     """Read the eleven tables with declared schemas, register them as views, summarise them."""
