@@ -14,10 +14,13 @@ import argparse
 import sys
 
 from crease import jobs
+from crease.plans import request
+from crease.plans.report import ANALYSES
+from crease.sources.tables import load_tables
 
 
 def _reports() -> list[str]:
-    hidden = {"load_tables", "read_table"}
+    hidden = {"load_tables", "read_table", "run_report"}
     return sorted(n for n in dir(jobs) if not n.startswith("_") and n not in hidden
                   and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__)
 
@@ -27,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("report", nargs="?")
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--out")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+                        help="a parameter of the report; may be repeated")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
@@ -38,11 +43,19 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown report {args.report!r} or missing data_dir; see --list")
     from crease.session import build_session
     spark = build_session(args.master)
-    result = getattr(jobs, args.report)(spark, args.data_dir)
+    if args.report in ANALYSES:
+        try:
+            result = request.requested(load_tables(spark, args.data_dir), args.report, args.parameters)
+        except ValueError as wrong:
+            parser.error(str(wrong))
+    elif args.parameters:
+        parser.error(f"{args.report} takes no parameters")
+    else:
+        result = getattr(jobs, args.report)(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.show, truncate=False)
+        result.orderBy(*request.order_of(args.report, result)).show(args.show, truncate=False)
     return 0
 
 

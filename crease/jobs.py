@@ -22,6 +22,7 @@ from crease.plans import (
     players,
     quality,
     report,
+    request,
     scorecards,
     scoring,
     selection,
@@ -304,6 +305,11 @@ def approx_innings_total_quantiles(spark, data_dir):
     return approx.approx_innings_total_quantiles(_t(spark, data_dir))
 
 
+# Any report by name, numbered in its order
+def run_report(spark, data_dir, name: str = "venue_toss_impact", parameters: tuple[str, ...] = ("min_matches=2",)):
+    return request.run_report(_t(spark, data_dir), name, list(parameters))
+
+
 # Season standings
 def season_points_table(spark, data_dir):
     return standings.season_points_table(_t(spark, data_dir))
