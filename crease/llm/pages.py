@@ -5,6 +5,10 @@ Each block is described by its words, the share of them inside links, the same
 two numbers of its neighbours, and by where it stands.  A decision tree, trained
 on a small labelled table of such descriptions, tells article blocks from the
 rest.
+
+Class and id names are hints only: long text with few links counts as article
+under any name, and names that most of a page's prose contradicts are ignored.
+Navigation, footers, asides and comments are never article text.
 """
 
 from __future__ import annotations
@@ -33,11 +37,13 @@ cookies consent gdpr notice alert warning newsletter subscribe subscription sign
 recommendations share sharing social menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer
 masthead copyright disclaimer comment comments respond replies reply disqus popup modal overlay widget toolbar
 skip hidden""".split())
+REMARKS = set("comment comments respond replies reply disqus".split())
 ARTICLE = set("article story post entry content main body text".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Where a block stands.
-FURNISHED, OUTSIDE, FREE, INSIDE = range(4)
+FURNISHED, NAMED, OUTSIDE, FREE, INSIDE = range(5)
+PROSE_WORDS = 25
 
 
 @dataclass
@@ -57,6 +63,7 @@ class _Open:
     tag: str
     unseen: bool
     furnished: bool
+    named: bool
     inside: bool
     linked: bool
 
@@ -68,7 +75,7 @@ class _Reader(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Open("", False, False, False, False)]
+        self.stack = [_Open("", False, False, False, False, False)]
         self.open: dict[str, int] = {}
         self.parts: list[tuple[str, bool]] = []
 
@@ -81,13 +88,13 @@ class _Reader(HTMLParser):
         names = {p.lower() for p in _NAME_PART.findall(f"{named.get('class', '')} {named.get('id', '')}")}
         root = tag in ("html", "body")
         article = tag in ("article", "main") or (not root and bool(names & ARTICLE))
-        furniture = tag in ASIDE or named.get("role", "").lower() in ROLES or (
-            not root and bool(names & FURNITURE) and not (article and not names & {"comment", "comments", "related"}))
+        called = not root and bool(names & FURNITURE) and not (article and not names & {"comment", "comments", "related"})
+        furniture = tag in ASIDE or named.get("role", "").lower() in ROLES or (called and bool(names & REMARKS))
         header = (tag == "header" or "header" in names) and not up.inside and not root and not article
         unseen = tag in UNSEEN or "hidden" in named or named.get("aria-hidden") == "true" or bool(
             re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", named.get("style", "")))
         self.stack.append(_Open(tag, up.unseen or unseen, up.furnished or furniture or header,
-                                up.inside or article, up.linked or tag == "a"))
+                                up.named or called, up.inside or article, up.linked or tag == "a"))
         self.open[tag] = self.open.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,7 +115,7 @@ class _Reader(HTMLParser):
         text = " ".join("".join(t for t, _ in self.parts).split())
         if text:
             at = self.stack[-1]
-            place = FURNISHED if at.furnished else INSIDE if at.inside else OUTSIDE
+            place = FURNISHED if at.furnished else NAMED if at.named else INSIDE if at.inside else OUTSIDE
             linked = sum(len(t.split()) for t, link in self.parts if link)
             self.blocks.append(Block(text, place, text.count(" ") + 1, linked))
         self.parts = []
@@ -120,12 +127,24 @@ def blocks(html: str | None) -> list[Block]:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    if not any(b.place == INSIDE for b in reader.blocks):
-        for b in reader.blocks:
-            b.place = FREE if b.place == OUTSIDE else b.place
+    _drop_misleading_marks(reader.blocks)
     return reader.blocks
 
 
+def _drop_misleading_marks(found: list[Block]) -> None:
+    """Free the blocks of a page without a marked article, and those whose marks leave out most of its prose."""
+    marked = sum(b.words for b in found if b.place == INSIDE)
+    prose = {place: sum(b.words for b in found if b.place == place and b.words >= PROSE_WORDS and b.link_share < 0.5)
+             for place in (NAMED, OUTSIDE)}
+    freed = set()
+    if not marked or prose[OUTSIDE] > 3 * marked:
+        freed |= {OUTSIDE, INSIDE}
+    if prose[NAMED] > 3 * (marked + prose[OUTSIDE]):
+        freed.add(NAMED)
+    for b in found:
+        b.place = FREE if b.place in freed else b.place
+
+
 def features(found: list[Block]) -> np.ndarray:
     """Per block: place, then words and link share of the block, the one before and the one after."""
     own = np.array([(b.words, b.link_share) for b in found], float).reshape(-1, 2)
@@ -144,11 +163,38 @@ furnished 9 0.0  6 1.0  12 0.0  no
 furnished 80 0.0  9 0.0  60 0.0  no
 furnished 35 0.1  70 0.0  0 0.0  no
 furnished 220 0.0  90 0.0  5 0.0  no
+furnished 6 1.0  90 0.0  6 1.0  no
+named 1 1.0  0 0.0  1 1.0  no
+named 9 0.0  6 1.0  12 0.0  no
+named 16 0.0  6 1.0  90 0.0  no
+named 12 0.0  70 0.0  80 0.0  no
+named 20 0.0  80 0.0  120 0.0  no
+named 45 0.0  3 0.0  2 1.0  no
+named 70 0.1  4 0.0  1 1.0  no
+named 60 0.7  50 0.0  60 0.0  no
+named 120 0.8  8 1.0  9 1.0  no
+named 40 0.0  60 0.0  70 0.0  yes
+named 80 0.0  9 0.0  60 0.0  yes
+named 50 0.0  70 0.0  4 1.0  yes
+named 130 0.0  3 0.0  2 1.0  yes
+named 220 0.0  90 0.0  5 0.0  yes
+named 80 0.0  60 0.0  0 0.0  yes
+named 6 1.0  90 0.0  6 1.0  no
+named 30 0.0  5 0.0  0 0.0  no
 outside 4 0.0  6 1.0  9 0.0  no
 outside 12 0.0  80 0.0  0 0.0  no
-outside 60 0.0  4 0.0  12 0.0  no
-outside 150 0.1  30 0.0  6 0.5  no
+outside 20 0.0  5 1.0  5 1.0  no
 outside 3 1.0  3 1.0  3 1.0  no
+outside 60 0.8  30 0.0  40 0.0  no
+outside 90 0.7  3 1.0  3 1.0  no
+outside 40 0.0  60 0.0  50 0.0  yes
+outside 60 0.0  4 0.0  12 0.0  yes
+outside 150 0.1  30 0.0  6 0.5  yes
+outside 45 0.0  5 1.0  70 0.0  yes
+outside 80 0.0  60 0.0  0 0.0  yes
+outside 70 0.0  3 1.0  2 1.0  yes
+outside 6 1.0  90 0.0  6 1.0  no
+outside 6 1.0  90 0.0  0 0.0  no
 inside 9 0.0  6 1.0  80 0.0  yes
 inside 1 0.0  45 0.0  30 0.0  yes
 inside 2 0.0  1 0.0  1 0.0  yes
@@ -159,18 +205,32 @@ inside 400 0.0  0 0.0  0 0.0  yes
 inside 1 0.0  60 0.0  1 1.0  yes
 inside 3 0.0  1 1.0  3 1.0  yes
 inside 6 0.0  2 1.0  5 0.0  yes
-inside 8 1.0  8 1.0  8 1.0  yes
-inside 14 0.6  3 1.0  2 1.0  yes
 inside 20 0.0  0 0.0  4 1.0  yes
 inside 33 0.0  4 1.0  7 0.9  yes
 inside 2 1.0  5 0.0  0 0.0  yes
 inside 4 0.0  8 1.0  0 0.0  yes
+inside 8 1.0  8 1.0  8 1.0  no
+inside 3 1.0  3 1.0  3 1.0  no
+inside 14 0.7  3 1.0  2 1.0  no
+inside 4 1.0  60 0.0  4 1.0  no
+inside 4 1.0  4 1.0  60 0.0  no
+inside 5 1.0  6 1.0  0 0.0  no
+inside 6 1.0  90 0.0  6 1.0  no
+inside 8 1.0  60 0.0  40 0.0  yes
+inside 9 1.0  30 0.0  20 0.0  yes
+inside 12 0.8  20 0.0  0 0.0  yes
+inside 3 1.0  9 0.0  6 0.0  yes
+inside 40 0.5  10 0.0  30 0.0  yes
 free 1 1.0  0 0.0  1 1.0  no
 free 2 1.0  1 1.0  2 1.0  no
+free 1 0.0  0 0.0  60 0.0  no
+free 1 0.0  0 0.0  5 0.0  no
 free 5 0.8  3 1.0  4 1.0  no
 free 12 0.7  40 0.0  9 0.9  no
 free 25 0.6  8 1.0  6 1.0  no
 free 40 0.5  30 0.0  50 0.0  no
+free 6 1.0  90 0.0  6 1.0  no
+free 6 1.0  90 0.0  0 0.0  no
 free 3 0.0  2 1.0  2 1.0  no
 free 4 0.0  0 0.0  3 1.0  no
 free 5 0.0  4 0.0  2 0.5  no
@@ -190,7 +250,7 @@ free 300 0.0  0 0.0  0 0.0  yes
 free 22 0.0  0 0.0  0 0.0  yes
 free 28 0.0  5 1.0  4 1.0  yes
 """
-PLACES = {"furnished": FURNISHED, "outside": OUTSIDE, "free": FREE, "inside": INSIDE}
+PLACES = {"furnished": FURNISHED, "named": NAMED, "outside": OUTSIDE, "free": FREE, "inside": INSIDE}
 
 
 def labelled() -> tuple[np.ndarray, np.ndarray]:

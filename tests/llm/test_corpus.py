@@ -39,6 +39,18 @@ def test_page_text_keeps_the_article_only():
     assert [pages.main_text(h, tree) for h in (None, "", "<p", "<nav>a</nav></div>")] == [""] * 4
 
 
+def test_misleading_names_do_not_decide_about_page_text():
+    tree = pages.grow(*pages.labelled())
+    a, b, c = prose(1, 60), prose(2, 45), prose(3, 80)
+    links = "".join(f"<li><a href=/{i}>More {i}</a>" for i in range(5))
+    body = f"<div>{a}</div><div>Short line.</div><div>{b}</div><div>{c}</div>"
+    whole = f"{a} Short line. {b} {c}"
+    for html in (f'<div class="logo-text">Site</div>{body}', f'<div class="has-sidebar">{body}</div>',
+                 f'<ul class="post-list">{links}</ul>{body}', f"<article><div>{a}<p>Short line.<p>{b}<ul>{links}</ul>{c}</article>",
+                 f'<main>{a}<div class="ad">Buy two hats and get one</div><p>Short line.<p>{b}</main><div>{c}</div>'):
+        assert pages.main_text(html, tree) == whole
+
+
 def test_token_files_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "don't stop, STOP. a\x01b c\x1cd", "repeat me " * 500]
