@@ -29,6 +29,8 @@ span strike strong sub sup time tt u var wbr""".split())
 # Elements whose content is never text of the page.
 UNSEEN = set("""script style noscript template head title svg math canvas object iframe video audio map form
 fieldset select option button textarea input dialog menu""".split())
+# Elements that may stand in a head; any other one, and any text, ends it.
+IN_HEAD = set("title style script noscript template base basefont bgsound link meta noframes".split())
 ASIDE = set("nav footer aside".split())
 ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu toolbar".split())
 # Words in class and id names that mark page furniture.
@@ -82,6 +84,8 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.flush()
+        if self.open.get("head") and (tag in ("html", "body") or (self.stack[-1].tag == "head" and tag not in IN_HEAD)):
+            self.handle_endtag("head")
         if tag in VOID:
             return
         up, named = self.stack[-1], {k: v or "" for k, v in attrs}
@@ -107,6 +111,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.stack[-1].unseen:
             self.parts.append((data, self.stack[-1].linked))
 

@@ -51,6 +51,14 @@ def test_misleading_names_do_not_decide_about_page_text():
         assert pages.main_text(html, tree) == whole
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<p>", "", "<img src=a>"])
+def test_page_text_without_the_end_tag_of_the_head(start):
+    tree = pages.grow(*pages.labelled())
+    head = "<html><head><title>T</title><meta charset=utf-8><noscript><img src=b>Turn scripts on</noscript><link rel=x>"
+    text = prose(4, 50)
+    assert pages.main_text(f"{head}{start}{text}<article>", tree) == text
+
+
 def test_token_files_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "don't stop, STOP. a\x01b c\x1cd", "repeat me " * 500]
