@@ -42,12 +42,13 @@ class WordEncoder:
     Each new word is encoded once, many in one call, with a control character
     between them.  A text with control characters that could be mistaken for
     that one, or that only some libraries take for white space, is encoded as
-    it is.
+    it is; so is one that holds an added token such as an end marker, in any
+    case, as those are found in the raw text.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.stop = self._ids(BREAK)
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
@@ -57,7 +58,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        cut = [None if any(c in t for c in WHOLE) else t.split() for t in texts]
+        cut = [None if self._whole(t) else t.split() for t in texts]
         for kept in (self.known, self.stems):
             if len(kept) > REMEMBERED:
                 kept.clear()
@@ -71,6 +72,13 @@ class WordEncoder:
         return [self._ids(t) if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
                 for t, words in zip(texts, cut)]
 
+    def _whole(self, text: str) -> bool:
+        """Whether a text cannot be encoded word by word."""
+        if any(c in text for c in WHOLE):
+            return True
+        lowered = text.lower()
+        return any(token in lowered for token in self.added)
+
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
         """The word without closing stops and commas, and those; the tokenizer cuts there too, and ignores case."""

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crease.llm import (decontamination, language, licenses, mixing, nearest, pages, sharding, simhash,
                         token_files, toxicity)
@@ -61,10 +62,11 @@ def test_page_text_without_the_end_tag_of_the_head(start):
 
 def test_token_files_round_trip(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [*ODD, "don't stop, STOP. a\x01b c\x1cd", "repeat me " * 500]
+    texts = [*ODD, "don't stop, STOP. a\x01b c\x1cd", "repeat me " * 500, "hello <|endoftext|> world",
+             "Hello<|startoftext|>World, <|EndOfText|>", "hello world"]
     token_files.write_token_files(spark, documents(spark, texts), path, f"{scratch}/token-files")
     got = {r.doc_id: tuple(r)[1:] for r in token_files.read_token_files(spark, f"{scratch}/token-files").collect()}
-    encoder, start = token_files.WordEncoder(open(path, encoding="utf-8").read()).tokenizer, 0
+    encoder, start = Tokenizer.from_file(path), 0
     for i, text in enumerate(texts):
         ids = [*encoder.encode(text or "", add_special_tokens=False).ids, 2]
         assert got[i] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
