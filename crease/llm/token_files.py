@@ -2,8 +2,8 @@
 
 Documents are dealt into ranges of ``doc_id``, encoded, and packed into blocks.
 Each block is compressed by Re-Pair: pairs of neighbouring symbols that occur
-often are replaced by new symbols, again and again, until none does.  A block
-stores
+often are replaced by new symbols, again and again, while that saves space.  A
+block stores
 
 * ``rules``: the pair that each new symbol stands for,
 * ``lengths``: how many ids each new symbol expands to,
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_IDS = 1 << 21
-LEAST_COUNT = 64
+LEAST_USES = 7  # a rule takes 12 bytes, and each use saves a symbol of two
+NARROW = 1 << 16  # symbols below this take two bytes, others four
 REMEMBERED = 600_000  # words whose ids a worker keeps at hand
 BREAK = "\x01"
 WHOLE = BREAK + "\x1c\x1d\x1e\x1f"
@@ -102,11 +103,13 @@ class WordEncoder:
         self.stems.update((w, raw[4 * a:4 * b]) for w, a, b in zip(words, begins.tolist(), ends.tolist()))
 
 
-def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair over a block: (symbols, document starts in them, rules, lengths, first new symbol).
 
     Every round replaces all pairs with at least a sixteenth of the count of the
-    most frequent one; where chosen pairs overlap, the earlier wins.
+    most frequent one; where chosen pairs overlap, the earlier wins.  A pair that
+    is then replaced fewer than ``least_uses`` times gets no rule, and rules end
+    where another one would make all symbols of the block wider.
     """
     first = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, lengths = ids.astype(np.uint32), [], []
@@ -114,29 +117,39 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     begins = np.zeros(len(ids) + 1, bool)
     begins[starts] = True
     begins = begins[:-1]
-    while len(symbols) > 1:
+    room = NARROW - first if first < NARROW else len(ids)
+    while len(symbols) > 1 and room:
         keys = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
         inner = ~begins[1:]
         counts = np.bincount(slot[inner], minlength=1 << 20)
         # a slot counts at least as much as each of its pairs, so pairs worth taking lie in full slots
-        bar = max(LEAST_COUNT, int(counts.max()) // 16)
+        bar = max(least_uses, int(counts.max()) // 16)
         places = np.flatnonzero(inner & (counts[slot] >= bar))
         pairs, which, count = np.unique(keys[places], return_inverse=True, return_counts=True)
         chosen = count >= bar
         if not chosen.any():
-            if bar == LEAST_COUNT:
+            if bar == least_uses:
                 break
             chosen = count == count.max()
-            if count.max() < LEAST_COUNT:
+            if count.max() < least_uses:
                 break
+        taken = chosen[which]
+        places, which = places[taken], which[taken]
+        run = np.flatnonzero(np.r_[True, np.diff(places) != 1])
+        nth = np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))
+        places, which = places[nth % 2 == 0], which[nth % 2 == 0]
+        uses = np.bincount(which, minlength=len(pairs))
+        chosen = uses >= least_uses
+        if chosen.sum() > room:
+            chosen[np.argsort(-uses, kind="stable")[room:]] = False
+        if not chosen.any():
+            break
+        room -= int(chosen.sum())
         symbol = np.zeros(len(pairs), np.uint32)
         symbol[chosen] = first + sum(map(len, rules)) + np.arange(chosen.sum())
         taken = chosen[which]
         places, new = places[taken], symbol[which[taken]]
-        run = np.flatnonzero(np.r_[True, np.diff(places) != 1])
-        nth = np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))
-        places, new = places[nth % 2 == 0], new[nth % 2 == 0]
         pair = np.column_stack([pairs[chosen] >> np.uint64(32), pairs[chosen] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
         rules.append(pair)
         lengths.append(size[pair].sum(axis=1))
@@ -167,12 +180,14 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first: i
     return out[np.repeat(at[symbols] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2) -> None:
+def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2,
+                      least_uses: int = LEAST_USES) -> None:
     """Encode every whole text of ``docs(doc_id, text, ...)`` and write the blocks to the new folder ``path``.
 
     Documents follow each other in ``doc_id`` order, rows with equal ids by
     text; each ends with ``end_id``.  A null text counts as empty.  The
-    tokenizer file is read here and travels with the job.
+    tokenizer file is read here and travels with the job.  A pair of symbols
+    gets a rule if that replaces it ``least_uses`` times in its block.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
@@ -190,20 +205,21 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
                     names.append(name)
                     size += len(held[-1])
                     if size >= BLOCK_IDS:
-                        yield _block(held, names, part, before)
+                        yield _block(held, names, part, before, least_uses)
                         before, size, held, names = before + size, 0, [], []
         if held:
-            yield _block(held, names, part, before)
+            yield _block(held, names, part, before, least_uses)
 
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(packed, BLOCK).write.parquet(path))
 
 
-def _block(held: list[np.ndarray], names: list[int], part: int, before: int) -> pd.DataFrame:
+def _block(held: list[np.ndarray], names: list[int], part: int, before: int,
+           least_uses: int = LEAST_USES) -> pd.DataFrame:
     sizes = np.array([len(x) for x in held])
-    symbols, starts, rules, lengths, first = compress(np.concatenate(held), np.cumsum(sizes) - sizes)
-    narrow = np.uint16 if first + len(rules) <= 1 << 16 else np.uint32
+    symbols, starts, rules, lengths, first = compress(np.concatenate(held), np.cumsum(sizes) - sizes, least_uses)
+    narrow = np.uint16 if first + len(rules) <= NARROW else np.uint32
     return pd.DataFrame([{
         "part": part, "ids_before": before, "n_ids": int(sizes.sum()), "first_symbol": first,
         "rules": rules.astype(np.uint32).tobytes(), "lengths": lengths.astype(np.uint32).tobytes(),

@@ -81,6 +81,19 @@ def test_any_stretch_of_a_block_can_be_read(spark):
         assert (token_files.ids_between(block, a, b) == ids[a:b]).all()
 
 
+def test_small_blocks_are_compressed_and_rules_pay_for_themselves():
+    rng = np.random.default_rng(4)
+    phrase, starts = rng.integers(0, 40_000, 20), np.array([0])
+    ids = np.concatenate([np.r_[phrase, rng.integers(0, 40_000, 3)] for _ in range(30)]).astype(np.uint32)
+    symbols, _, rules, lengths, first = token_files.compress(ids, starts)
+    assert 2 * len(symbols) + 12 * len(rules) < len(ids)  # half of two bytes each
+    assert (token_files.expand(symbols, rules, lengths, first) == ids).all()
+    # one place is left below the width of two bytes
+    ids = np.r_[ids, np.uint32(token_files.NARROW - 2)]
+    symbols, _, rules, lengths, first = token_files.compress(ids, starts)
+    assert len(rules) == 1 and (token_files.expand(symbols, rules, lengths, first) == ids).all()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [prose(s, 60) for s in range(40)]
     texts = [*ODD, *base, *(b + " " + prose(99 + i, 1) for i, b in enumerate(base)), base[0], base[0]]
