@@ -23,7 +23,7 @@ from crease.session import stored
 LEAF = 256
 # Sums of products below this are exact in a double.
 EXACT = float(1 << 53)
-SCORES = "query_id long, vec_id long, score long"
+SCORES = "query_id long, query_hash long, vec_id long, score long"
 
 
 def scaled(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -50,7 +50,10 @@ def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
 
 def search(queries: np.ndarray, query_ids: np.ndarray, beat: np.ndarray, points: np.ndarray,
            ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best ``points`` of every query, apart from itself and from those that score below ``beat``."""
+    """The ``k`` best ``points`` of every query, apart from itself and from those that score below ``beat``.
+
+    Columns: ``query``, the query's row number, ``vec_id`` and ``score``.
+    """
     leaves = kd_leaves(points)
     low = np.stack([points[rows].min(axis=0) for rows in leaves])
     high = np.stack([points[rows].max(axis=0) for rows in leaves])
@@ -75,7 +78,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, beat: np.ndarray, points:
             scores[who] = np.take_along_axis(all_scores, top, 1)
             found[who] = np.take_along_axis(all_ids, top, 1)
     kept = np.isfinite(scores) & (scores >= beat[:, None])
-    return pd.DataFrame({"query_id": np.repeat(query_ids, k)[kept.ravel()], "vec_id": found[kept],
+    return pd.DataFrame({"query": np.repeat(np.arange(len(queries)), k)[kept.ravel()], "vec_id": found[kept],
                          "score": scores[kept].astype(np.int64)})
 
 
@@ -87,7 +90,8 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
     ``every`` divides; candidates are all other rows of the same length.  Ties
     go to the smaller id.  Vectors that are null, or hold a null, a NaN or an
     infinity, take no part; a repeated id counts as one vector for the query
-    itself and as several candidates for the others.
+    itself and as several candidates for the others.  A repeated query row is
+    answered once; different vectors under one id are each answered.
     """
     ready = stored(spark, scaled(vectors).withColumn("width", F.size("v")), "vectors")
     total = ready.count()
@@ -95,17 +99,20 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
     blocks = max(1, -(-total // (every * block_rows)))
     place = F.xxhash64("vec_id")
     ready = ready.withColumn("shard", F.pmod(place, F.lit(shards)).cast("int"))
-    queries = ready.filter(F.col("vec_id") % every == 0).withColumn(
-        "block", F.pmod(F.xxhash64(place), F.lit(blocks)).cast("int"))
+    queries = ready.filter(F.col("vec_id") % every == 0).distinct().withColumn(
+        "block", F.pmod(F.xxhash64(place), F.lit(blocks)).cast("int")).withColumn("query_hash", F.xxhash64("v"))
     cell = ["width", "shard", "block"]
 
     def searched(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query_id": [], "query_hash": [], "vec_id": [], "score": []}).astype("int64")
         q, p = np.stack(asked["v"].to_numpy()), np.stack(held["v"].to_numpy())
         if q.size and np.abs(q).max() * np.abs(p).max() * q.shape[1] >= EXACT:
             raise ValueError("vectors are too large for exact 64-bit inner products")
-        return search(q, asked["vec_id"].to_numpy(), asked["beat"].to_numpy(), p, held["vec_id"].to_numpy(), k)
+        found = search(q, asked["vec_id"].to_numpy(), asked["beat"].to_numpy(), p, held["vec_id"].to_numpy(), k)
+        of = found["query"].to_numpy()
+        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[of], "query_hash": asked["query_hash"].to_numpy()[of],
+                             "vec_id": found["vec_id"], "score": found["score"]})
 
     def met(asked: DataFrame) -> DataFrame:
         # both sides stem from one table, so this one gets columns of its own
@@ -115,12 +122,12 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
 
     first = stored(spark, met(queries.withColumn("beat", F.lit(float("-inf")))), "first-scores")
     if shards > 1:
-        to_beat = first.groupBy("query_id").agg(
+        to_beat = first.groupBy("query_id", "query_hash").agg(
             F.when(F.count("*") >= k, F.min("score").cast("double")).alias("beat"))
         others = (queries.withColumnRenamed("shard", "own")
-                  .join(to_beat, F.col("vec_id") == F.col("query_id"), "left")
+                  .join(to_beat.withColumnRenamed("query_id", "vec_id"), ["vec_id", "query_hash"], "left")
                   .withColumn("beat", F.coalesce("beat", F.lit(float("-inf"))))
                   .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).filter("shard <> own"))
-        first = first.union(met(others.select("vec_id", "v", "width", "shard", "block", "beat")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        first = first.union(met(others.select("vec_id", "query_hash", "v", "width", "shard", "block", "beat")))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return first.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

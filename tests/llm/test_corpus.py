@@ -153,6 +153,18 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert got == expected
 
 
+def test_nearest_vectors_of_repeated_queries(spark):
+    vectors = [[float(i % 13), float(i % 7)] for i in range(120)]
+    rows = [*enumerate(vectors), (50, vectors[50]), (50, vectors[50]), (100, [-3.0, 2.0])]
+    got = sorted(tuple(r) for r in nearest.top_k(
+        spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>"), shard_rows=40).collect())
+    expected = []
+    for q, v in {(q, tuple(v)) for q, v in rows if q % 50 == 0}:
+        scores = sorted((-int(65536 * np.dot(v, w)), i) for i, w in rows if i != q)
+        expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:5])]
+    assert got == sorted(expected)
+
+
 def test_mix_meets_its_targets(spark):
     texts = [None if i % 50 == 0 else prose(i, 1 + i % 37) for i in range(900)]
     sources = [None if i % 9 == 0 else "big" if i % 3 else f"s{i % 5}" for i in range(900)]
