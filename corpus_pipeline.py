@@ -7,7 +7,7 @@ stored before the next one begins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import decontamination, mixing, queries, sharding, simhash, toxicity
@@ -20,28 +20,30 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return docs.filter(scored("text").score < 0.5)
 
 
+def _same_document(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether id and text agree; ids alone may be missing or repeated."""
+    return docs.doc_id.eqNullSafe(found.doc_id) & (F.xxhash64(docs.text) == found.text_hash)
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest id.
+    """One document of every group of near duplicates: the one with the smallest id, or any if none has an id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Different texts under one id are documents of their own.
     """
-    groups = simhash.near_duplicates(spark, docs, shingle_words=3, max_bits=2)
-    dropped = stored(spark, groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    repeated = stored(spark, groups.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL")
-                      .select("doc_id"), "repeated-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.crc32("text")))
-    row = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
-    again = (kept.join(repeated, "doc_id", "left_semi").select(row, first.alias("nth"))
-             .filter("nth = 1").select("row.*"))
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
+    members = stored(spark, simhash.group_members(spark, docs, shingle_words=3, max_bits=2)
+                     .filter("NOT first OR copies > 1"), "near-duplicates")
+    repeated = members.filter("first")
+    row = F.min(F.struct(*(F.col(c) for c in docs.columns))).alias("row")
+    again = (docs.join(repeated, _same_document(docs, repeated), "left_semi")
+             .groupBy("doc_id", F.xxhash64("text")).agg(row).select("row.*"))
+    return docs.join(members, _same_document(docs, members), "left_anti").union(again)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
     found = decontamination.contamination(spark, docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    dropped = stored(spark, found.filter("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored(spark, found.filter("contaminated").select("doc_id", "text_hash").distinct(), "contaminated")
+    return docs.join(dropped, _same_document(docs, dropped), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

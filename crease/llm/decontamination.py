@@ -73,7 +73,7 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, sp
                   gram: int = 6, least_share: float = 0.05) -> DataFrame:
     """One row per row of ``docs(doc_id, text, ...)`` with what it shares with ``benchmark(item_id, text)``.
 
-    Columns: ``doc_id``, ``n_words``, ``n_hit`` (hit words), ``items`` (sorted
+    Columns: ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_words``, ``n_hit`` (hit words), ``items`` (sorted
     ids of items with an occurring window), ``contaminated`` (some word is hit,
     and at least ``least_share`` of all words).  Null and word-less texts have
     no words and no hits; items without words or without an id match nothing;
@@ -120,7 +120,7 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, sp
 
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return prints.join(hits, _same_document(prints, hits), "left").select(
-        prints.doc_id, "n_words", n_hit.alias("n_hit"),
+        prints.doc_id, prints.text_hash, "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast(items.select(F.array("item_id")).schema[0].dataType)).alias("items"),
         ((n_hit > 0) & (n_hit >= F.col("n_words") * F.lit(least_share))).alias("contaminated"))
 

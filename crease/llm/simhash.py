@@ -30,7 +30,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -59,14 +59,14 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` per document, the fingerprint as a signed 64-bit integer."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, *others: Column) -> DataFrame:
+    """``(doc_id, fingerprint)`` and ``others`` per document, the fingerprint as a signed 64-bit integer."""
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         made = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(made.view(np.int64))
 
-    return docs.select(F.col("doc_id"), fingerprints("text").alias("fingerprint"))
+    return docs.select(F.col("doc_id"), fingerprints("text").alias("fingerprint"), *others)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3,
@@ -88,6 +88,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def group_members(spark: SparkSession, docs: DataFrame, shingle_words: int = 3,
+                  max_bits: int = 2, root_limit: int = 20_000) -> DataFrame:
+    """``(doc_id, text_hash, copies, first)`` for every different id and text in ``docs(doc_id, text, ...)``.
+
+    ``copies`` counts the rows that share both, and ``first`` marks one member
+    of every group of near duplicates: the one with the smallest id, where a
+    missing id comes last.  Groups link the fingerprints themselves, so a
+    missing or repeated id neither hides a copy nor ties different texts.
+    """
+    prints = stored(spark, with_fingerprints(docs, shingle_words, F.xxhash64("text").alias("text_hash")), "fingerprints")
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = stored(spark, prints.groupBy("fingerprint").agg(F.min(member).alias("lowest")), "distinct-fingerprints")
+    links = fingerprint_links(distinct.select(F.col("fingerprint").alias("first_id"), "fingerprint"), max_bits, root_limit)
+    linked = stored(spark, distinct.join(connected_components(spark, links).withColumnRenamed("node", "fingerprint"),
+                                         "fingerprint"), "linked-fingerprints")
+    lowest = linked.groupBy("component").agg(F.min("lowest").alias("group_lowest"))
+    groups = distinct.join(linked.join(lowest, "component").select("fingerprint", "group_lowest"), "fingerprint", "left")
+    return (prints.groupBy("doc_id", "text_hash", "fingerprint").agg(F.count("*").alias("copies"))
+            .join(groups, "fingerprint")
+            .select("doc_id", "text_hash", "copies",
+                    member.eqNullSafe(F.coalesce("group_lowest", "lowest")).alias("first")))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int, root_limit: int) -> DataFrame:
     """Links ``(a, b)`` between the ``first_id`` of distinct fingerprints that connect all within ``max_bits``."""
     masks = _root_masks(max_bits)

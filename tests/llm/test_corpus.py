@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from crease.llm import (decontamination, language, licenses, mixing, nearest, pages, sharding, simhash,
                         token_files, toxicity)
 
@@ -226,3 +227,20 @@ def test_empty_tables_give_empty_results(spark):
     assert nearest.top_k(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     model = toxicity.learn(spark, none, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert none.select(toxicity.scorer(spark, model)("text")).count() == 0
+
+
+def test_pipeline_tells_documents_apart_by_id_and_text(spark, scratch):
+    a, b, c, d, item = (prose(700 + i, 60) for i in range(5))
+    rows = [(None, a), (None, a), (None, b), (3, b), (5, c), (5, d), (5, d), (6, c), (None, c)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, scratch)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, a), (3, b), (5, c), (5, d)], key=str)
+
+    folder = f"{scratch}/repeated-ids"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(None, item), (None, a), (None, None), (5, item), (5, b), (6, c)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, folder)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [r for r in rows if r[1] != item], key=str)
