@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from crease.session import stored
 
 
-def numbered(spark: SparkSession, rows: DataFrame, order: list[str | Column]) -> DataFrame:
-    """Add ``row_number``, from 0 without gaps, in the order of the columns ``order``.
+def numbered(spark: SparkSession, rows: DataFrame, order: list[str | Column],
+             keep: list[str] | None = None) -> DataFrame:
+    """``(row, number)``: each row as a struct, and its number from 0 without gaps in the order of ``order``.
 
-    Rows are dealt into ranges and sorted within them; only one count per range
-    is brought together to find where each range begins.
+    The struct holds all columns, or those named in ``keep``, whatever their
+    names.  Rows are dealt into ranges and sorted within them; only one count
+    per range is brought together to find where each range begins.
     """
     within = (1 << 33) - 1  # Spark's row ids hold the partition above the lowest 33 bits
+    kept = F.struct(*(F.col(f"`{name}`") for name in keep or rows.columns))
     ranged = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .withColumn("id_in_range", F.monotonically_increasing_id())
-                    .withColumn("range", F.shiftright("id_in_range", 33))
-                    .withColumn("id_in_range", F.col("id_in_range").bitwiseAND(F.lit(within))), "ranges")
+                    .select(kept.alias("row"), F.monotonically_increasing_id().alias("id")), "ranges")
+    place = F.shiftright("id", 33).alias("range")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    begins = ranged.groupBy("range").count().select(
+    begins = ranged.groupBy(place).count().select(
         "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begins"))
     # one row per range, so this side is always small
-    return ranged.join(F.broadcast(begins), "range").withColumn(
-        "row_number", F.col("begins") + F.col("id_in_range")).drop("range", "id_in_range", "begins")
+    return ranged.select("row", "id", place).join(F.broadcast(begins), "range").select(
+        "row", (F.col("begins") + F.col("id").bitwiseAND(F.lit(within))).alias("number"))

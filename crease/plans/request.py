@@ -75,4 +75,4 @@ def run_report(t: LeagueTables, name: str, parameters: list[str]) -> DataFrame:
     """The rows of :func:`requested` with their ``position`` in the report, from 1."""
     result = requested(t, name, parameters)
     rows = numbered(t.spark, result, order_of(name, result))
-    return rows.select((F.col("row_number") + 1).alias("position"), *result.columns).orderBy("position")
+    return rows.select((F.col("number") + 1).alias("position"), "row.*").orderBy("position")
