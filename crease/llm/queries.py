@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import (decontamination, language, licenses, mixing, nearest, pages, sharding, simhash,
-                        token_files, toxicity)
+from crease.llm import (decontamination, language, licenses, mixing, nearest, pages, piece_tokens, sharding,
+                        simhash, token_files, toxicity)
 from crease.session import checkpoint_root, new_run_id
 
 OUTRIGHT = ("mit license", "apache license", "general public license")
@@ -114,5 +114,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(best, F.lit(0.0)).alias("score"))
 
 
+def piece_tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and the checksum of the text that they decode to."""
+    found = piece_tokens.encoded(spark, _table(spark, data_dir, "documents").select("doc_id", "text"),
+                                 os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select("doc_id", (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("pieces.ids", 256).alias("ids_sha256"), F.sha2("pieces.decoded", 256).alias("decoded_sha256"))
+
+
 def _labels(notices: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))), ",")

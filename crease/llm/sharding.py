@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators.numbering import numbered
@@ -48,7 +48,7 @@ def permute(numbers: np.ndarray, total: int, key: int, inverse: bool = False) ->
     return places.astype(np.int64)
 
 
-def shards(spark: SparkSession, rows: DataFrame, order: list[str], count: int = 8, key: int = 20_240) -> DataFrame:
+def shards(spark: SparkSession, rows: DataFrame, order: list[str | Column], count: int = 8, key: int = 20_240) -> DataFrame:
     """``rows`` with ``shard`` and ``slot`` added (columns of those names are replaced).
 
     Rows are numbered by the columns ``order``, nulls first.  Only rows that are
@@ -61,7 +61,7 @@ def shards(spark: SparkSession, rows: DataFrame, order: list[str], count: int =
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    placed = ready.withColumn("slot", place("row_number")).drop("row_number")
+    placed = ready.select("row.*", place("number").alias("slot"))
     return placed.withColumn("shard", (F.col("slot") % count).cast("int")).withColumn(
         "slot", F.floor(F.col("slot") / count))
 
