@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import cleaning
+from crease.operators import cleaning, identities
 from crease.plans import (
     approx,
     batting,
     bowling,
+    chase,
+    facts,
     model,
     overview,
     pairs,
@@ -337,6 +339,23 @@ def match_outcome_model(spark, data_dir):
     return model.match_outcome_model(_t(spark, data_dir))
 
 
+def in_play_win_probability(spark, data_dir):
+    return chase.in_play_win_probability(_t(spark, data_dir))
+
+
+# Stored tables that later jobs build on
+def delivery_facts(spark, data_dir):
+    return facts.store_delivery_facts(_t(spark, data_dir), TableStore.for_session(spark))
+
+
+def unify_team_and_venue_ids(spark, data_dir):
+    """Write the match data with one id per team and venue; return which ids belong together."""
+    unified, store = identities.unify_ids(_t(spark, data_dir)), TableStore.for_session(spark)
+    for name, rows in unified.tables.items():
+        store.write(f"unified/{name}", rows)
+    return store.write("unified/identities", unified.identities)
+
+
 # Cleaning jobs: write the kept rows and the quarantine, return the kept rows as stored.
 def _write_cleaned(spark: SparkSession, name: str, cleaned: cleaning.Cleaned) -> DataFrame:
     store = TableStore.for_session(spark)

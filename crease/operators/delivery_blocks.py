@@ -59,6 +59,18 @@ def read(spark: SparkSession, index: str) -> DataFrame:
     return _read(spark, _index(spark, index))
 
 
+def _blocks_of(batch: DataFrame, matches_per_block: int) -> set[int]:
+    return {r.block for r in batch.select(_block(matches_per_block).alias("block")).distinct().collect()}
+
+
+def read_matches(spark: SparkSession, index: str, batch: DataFrame) -> DataFrame:
+    """The stored deliveries of the matches in ``batch``; only blocks that hold one of them are read."""
+    entries = _index(spark, index)
+    touched = _blocks_of(batch, entries[0][1]) if entries else set()
+    return _read(spark, [e for e in entries if e[0] in touched]).join(
+        batch.select("match_id").distinct(), "match_id", "left_semi")
+
+
 def merge(spark: SparkSession, index: str, batch: DataFrame, matches: DataFrame,
           matches_per_block: int = 1000) -> str:
     """Merge a late batch into the stored table, newest version winning; returns the new version's index.
@@ -69,8 +81,7 @@ def merge(spark: SparkSession, index: str, batch: DataFrame, matches: DataFrame,
     entries = _index(spark, index)
     if any(width != matches_per_block for _, width, _ in entries):
         raise ValueError(f"the table was stored with matches_per_block={entries[0][1]}")
-    touched = {r.block for r in batch.join(matches, "match_id", "left_semi")
-               .select(_block(matches_per_block).alias("block")).distinct().collect()}
+    touched = _blocks_of(batch.join(matches, "match_id", "left_semi"), matches_per_block)
     merged = merge_deliveries(_read(spark, [e for e in entries if e[0] in touched]), batch, matches)
     store = TableStore.for_session(spark)
     store.write("clean_deliveries_quarantine", merged.quarantine)
