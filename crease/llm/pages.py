@@ -6,15 +6,15 @@ two numbers of its neighbours, and by where it stands.  A decision tree, trained
 on a small labelled table of such descriptions, tells article blocks from the
 rest.
 
-Class and id names are hints only: long text with few links counts as article
-under any name, and names that most of a page's prose contradicts are ignored.
-Navigation, footers, asides and comments are never article text.
+Class and id names count unless they would leave out most of a page's prose;
+then they are ignored.  Navigation, footers, asides and comments are never
+article text, nor is a form that does not hold most of the page's prose.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,13 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
+INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr""".split())
 # Elements whose content is never text of the page.
-UNSEEN = set("""script style noscript template head title svg math canvas object iframe video audio map form
-fieldset select option button textarea input dialog menu""".split())
+UNSEEN = set("""script style noscript template head title svg math canvas object iframe video audio map select option button textarea input dialog menu""".split())
 # Elements that may stand in a head; any other one, and any text, ends it.
 IN_HEAD = set("title style script noscript template base basefont bgsound link meta noframes".split())
+FORMS = set("form fieldset".split())
+# Elements whose end tag may be left out: those that a start tag ends, and those that shield them.
+BLOCKS = set("""address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2
+h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
+SHIELDS = set("html body table td th caption button object template".split())
+ITEM_SHIELDS = SHIELDS | (BLOCKS - {"address", "div", "p"})
+ENDS = {"li": ({"li"}, ITEM_SHIELDS), "dt": ({"dt", "dd"}, ITEM_SHIELDS), "dd": ({"dt", "dd"}, ITEM_SHIELDS),
+        "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
+        "option": ({"option"}, {"select"})}
 ASIDE = set("nav footer aside".split())
 ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu toolbar".split())
 # Words in class and id names that mark page furniture.
@@ -54,6 +62,7 @@ class Block:
     place: int
     words: int = 0
     linked: int = 0
+    in_form: bool = False
 
     @property
     def link_share(self) -> float:
@@ -68,6 +77,7 @@ class _Open:
     named: bool
     inside: bool
     linked: bool
+    in_form: bool
 
 
 @dataclass
@@ -77,7 +87,7 @@ class _Reader(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [_Open("", False, False, False, False, False)]
+        self.stack = [_Open("", False, False, False, False, False, False)]
         self.open: dict[str, int] = {}
         self.parts: list[tuple[str, bool]] = []
 
@@ -86,6 +96,10 @@ class _Reader(HTMLParser):
             self.flush()
         if self.open.get("head") and (tag in ("html", "body") or (self.stack[-1].tag == "head" and tag not in IN_HEAD)):
             self.handle_endtag("head")
+        if tag in BLOCKS:
+            self._end({"p"}, SHIELDS)
+        if tag in ENDS:
+            self._end(*ENDS[tag])
         if tag in VOID:
             return
         up, named = self.stack[-1], {k: v or "" for k, v in attrs}
@@ -98,9 +112,18 @@ class _Reader(HTMLParser):
         unseen = tag in UNSEEN or "hidden" in named or named.get("aria-hidden") == "true" or bool(
             re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", named.get("style", "")))
         self.stack.append(_Open(tag, up.unseen or unseen, up.furnished or furniture or header,
-                                up.named or called, up.inside or article, up.linked or tag == "a"))
+                                up.named or called, up.inside or article, up.linked or tag == "a",
+                                up.in_form or tag in FORMS))
         self.open[tag] = self.open.get(tag, 0) + 1
 
+    def _end(self, tags: set[str], shields: set[str]) -> None:
+        """End the nearest open element of ``tags``, unless one of ``shields`` lies between."""
+        for held in reversed(self.stack):
+            if held.tag in tags:
+                return self.handle_endtag(held.tag)
+            if held.tag in shields:
+                return
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
@@ -123,7 +146,7 @@ class _Reader(HTMLParser):
             at = self.stack[-1]
             place = FURNISHED if at.furnished else NAMED if at.named else INSIDE if at.inside else OUTSIDE
             linked = sum(len(t.split()) for t, link in self.parts if link)
-            self.blocks.append(Block(text, place, text.count(" ") + 1, linked))
+            self.blocks.append(Block(text, place, text.count(" ") + 1, linked, at.in_form))
         self.parts = []
 
 
@@ -133,19 +156,27 @@ def blocks(html: str | None) -> list[Block]:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    _drop_misleading_marks(reader.blocks)
-    return reader.blocks
+    found = reader.blocks
+    # a form around the page holds its prose; any other one is there to be filled in
+    if _prose(b for b in found if b.in_form) <= _prose(b for b in found if not b.in_form):
+        found = [b for b in found if not b.in_form]
+    _drop_misleading_marks(found)
+    return found
+
+
+def _prose(found: Iterable[Block]) -> int:
+    """Words in long blocks with few links."""
+    return sum(b.words for b in found if b.words >= PROSE_WORDS and b.link_share < 0.5)
 
 
 def _drop_misleading_marks(found: list[Block]) -> None:
     """Free the blocks of a page without a marked article, and those whose marks leave out most of its prose."""
     marked = sum(b.words for b in found if b.place == INSIDE)
-    prose = {place: sum(b.words for b in found if b.place == place and b.words >= PROSE_WORDS and b.link_share < 0.5)
-             for place in (NAMED, OUTSIDE)}
+    prose = {place: _prose(b for b in found if b.place == place) for place in (NAMED, OUTSIDE)}
     freed = set()
     if not marked or prose[OUTSIDE] > 3 * marked:
         freed |= {OUTSIDE, INSIDE}
-    if prose[NAMED] > 3 * (marked + prose[OUTSIDE]):
+    if prose[NAMED] > marked + prose[OUTSIDE]:
         freed.add(NAMED)
     for b in found:
         b.place = FREE if b.place in freed else b.place
@@ -179,12 +210,12 @@ named 45 0.0  3 0.0  2 1.0  no
 named 70 0.1  4 0.0  1 1.0  no
 named 60 0.7  50 0.0  60 0.0  no
 named 120 0.8  8 1.0  9 1.0  no
-named 40 0.0  60 0.0  70 0.0  yes
-named 80 0.0  9 0.0  60 0.0  yes
-named 50 0.0  70 0.0  4 1.0  yes
-named 130 0.0  3 0.0  2 1.0  yes
-named 220 0.0  90 0.0  5 0.0  yes
-named 80 0.0  60 0.0  0 0.0  yes
+named 40 0.0  60 0.0  70 0.0  no
+named 80 0.0  9 0.0  60 0.0  no
+named 50 0.0  70 0.0  4 1.0  no
+named 130 0.0  3 0.0  2 1.0  no
+named 220 0.0  90 0.0  5 0.0  no
+named 80 0.0  60 0.0  0 0.0  no
 named 6 1.0  90 0.0  6 1.0  no
 named 30 0.0  5 0.0  0 0.0  no
 outside 4 0.0  6 1.0  9 0.0  no

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"  # stands for a space in pieces
-REMEMBERED = 1_500_000  # words whose ids a worker keeps at hand
+REMEMBERED = 1_000_000  # words whose ids a worker keeps at hand
 LONGEST_REMEMBERED = 40
 MARKS = ".,;:!?\n"  # common at the end of words, which are remembered without them
 _WORDS = re.compile(f"{BLANK}({BLANK}*[^{BLANK}]*)")

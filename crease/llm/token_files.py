@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 21
 LEAST_USES = 7  # a rule takes 12 bytes, and each use saves a symbol of two
 NARROW = 1 << 16  # symbols below this take two bytes, others four
-REMEMBERED = 600_000  # words whose ids a worker keeps at hand
+REMEMBERED = 1_000_000  # words whose ids a worker keeps at hand
 BREAK = "\x01"
 WHOLE = BREAK + "\x1c\x1d\x1e\x1f"
 BLOCK = ("part int, ids_before long, n_ids long, first_symbol int, rules binary, lengths binary, symbols binary, "
@@ -59,19 +60,25 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
-        cut = [None if self._whole(t) else t.split() for t in texts]
         for kept in (self.known, self.stems):
             if len(kept) > REMEMBERED:
                 kept.clear()
-        new = {w for words in cut if words for w in words} - self.known.keys()
+        cut = [None if self._whole(t) else t.split() for t in texts]
+        found = [words and list(map(self.known.get, words)) for words in cut]
+        gaps = [[i for i, ids in enumerate(x) if ids is None] if x and None in x else [] for x in found]
+        self._learn({words[i] for words, places in zip(cut, gaps) for i in places})
+        for words, ids, places in zip(cut, found, gaps):
+            for i in places:
+                ids[i] = self.known[words[i]]
+        return [self._ids(t) if ids is None else np.frombuffer(b"".join(ids), np.uint32) for t, ids in zip(texts, found)]
+
+    def _learn(self, new: set[str]) -> None:
         parts = {w: self._stem(w) for w in new}
         stems = list({s for pair in parts.values() for s in pair if s} - self.stems.keys())
         for at in range(0, len(stems), 50_000):
-            self._learn(stems[at:at + 50_000])
+            self._learn_stems(stems[at:at + 50_000])
         self.stems[""] = b""
         self.known.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in parts.items())
-        return [self._ids(t) if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-                for t, words in zip(texts, cut)]
 
     def _whole(self, text: str) -> bool:
         """Whether a text cannot be encoded word by word."""
@@ -82,13 +89,17 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
-        """The word without closing stops and commas, and those; the tokenizer cuts there too, and ignores case."""
+        """The word without closing stops and commas, and those; the tokenizer cuts there too, and ignores case.
+
+        It cuts behind letters only, and some capitals turn into a letter and a
+        mark when they are lower-cased.
+        """
         stem = word.rstrip(".,")
-        if not stem or not stem[-1].isalpha():
+        if not stem or not stem[-1].lower()[-1].isalpha():
             stem = word
         return stem.lower() if stem.isascii() else stem, word[len(stem):]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn_stems(self, words: list[str]) -> None:
         ids = self._ids(f" {BREAK} ".join(words))
         width = len(self.stop)
         hit = np.ones(max(0, len(ids) - width + 1), bool)
@@ -103,6 +114,12 @@ class WordEncoder:
         self.stems.update((w, raw[4 * a:4 * b]) for w, a, b in zip(words, begins.tolist(), ends.tolist()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for each worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair over a block: (symbols, document starts in them, rules, lengths, first new symbol).
 
@@ -185,7 +202,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
     """Encode every whole text of ``docs(doc_id, text, ...)`` and write the blocks to the new folder ``path``.
 
     Documents follow each other in ``doc_id`` order, rows with equal ids by
-    text; each ends with ``end_id``.  A null text counts as empty.  The
+    text and rows without id first; each ends with ``end_id``.  A null text counts as empty.  The
     tokenizer file is read here and travels with the job.  A pair of symbols
     gets a rule if that replaces it ``least_uses`` times in its block.
     """
@@ -193,16 +210,16 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         shared = spark.sparkContext.broadcast(f.read())
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, before = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         held: list[np.ndarray] = []
-        names: list[int] = []
+        names: list[int | None] = []
         size = 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at:at + 500]
-                for name, ids in zip(some["doc_id"], encoder.encode(some["text"].tolist())):
+                for name, ids in zip(some["name"], encoder.encode(some["text"].tolist())):
                     held.append(np.append(ids, np.uint32(end_id)))
-                    names.append(name)
+                    names.append(int(name) if name else None)
                     size += len(held[-1])
                     if size >= BLOCK_IDS:
                         yield _block(held, names, part, before, least_uses)
@@ -212,6 +229,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
 
     (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     # as text, since pandas would turn ids beside a null into floating-point numbers
+     .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("name"), "text")
      .mapInPandas(packed, BLOCK).write.parquet(path))
 
 
@@ -263,7 +282,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = (np.cumsum(sizes) - sizes)[row.doc_symbols]
                 ends = np.r_[starts[1:], len(raw)]
                 yield pd.DataFrame({
-                    "doc_id": row.doc_ids, "part": row.part, "start": starts + row.ids_before,
+                    "doc_id": pd.array(row.doc_ids, "Int64"), "part": row.part, "start": starts + row.ids_before,
                     "n_tokens": ends - starts, "ids_crc32": [zlib.crc32(raw[a:b]) for a, b in zip(starts, ends)]})
 
     found = stored.mapInPandas(documents, "doc_id long, part int, start long, n_tokens long, ids_crc32 long")
