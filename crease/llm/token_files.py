@@ -63,14 +63,26 @@ class WordEncoder:
         for kept in (self.known, self.stems):
             if len(kept) > REMEMBERED:
                 kept.clear()
-        cut = [None if self._whole(t) else t.split() for t in texts]
-        found = [words and list(map(self.known.get, words)) for words in cut]
-        gaps = [[i for i, ids in enumerate(x) if ids is None] if x and None in x else [] for x in found]
-        self._learn({words[i] for words, places in zip(cut, gaps) for i in places})
-        for words, ids, places in zip(cut, found, gaps):
-            for i in places:
-                ids[i] = self.known[words[i]]
-        return [self._ids(t) if ids is None else np.frombuffer(b"".join(ids), np.uint32) for t, ids in zip(texts, found)]
+        found: list[np.ndarray | None] = []
+        waiting = []  # (place of the text, ids of its words, places and names of new words)
+        for text in texts:
+            if self._whole(text):
+                found.append(self._ids(text))
+                continue
+            words = text.split()
+            ids = list(map(self.known.get, words))
+            if None in ids:
+                gaps = [i for i, x in enumerate(ids) if x is None]
+                waiting.append((len(found), ids, gaps, [words[i] for i in gaps]))
+                found.append(None)
+            else:
+                found.append(np.frombuffer(b"".join(ids), np.uint32))
+        self._learn({w for *_, new in waiting for w in new})
+        for place, ids, gaps, new in waiting:
+            for i, word in zip(gaps, new):
+                ids[i] = self.known[word]
+            found[place] = np.frombuffer(b"".join(ids), np.uint32)
+        return found
 
     def _learn(self, new: set[str]) -> None:
         parts = {w: self._stem(w) for w in new}
@@ -135,9 +147,13 @@ def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES)
     begins[starts] = True
     begins = begins[:-1]
     room = NARROW - first if first < NARROW else len(ids)
+    # a pair of symbols as one number, and the factor that spreads such numbers over a million slots
+    pair_type, half, spread = ((np.uint32, 16, 0x9E3779B1) if first < NARROW else (np.uint64, 32, 0x9E3779B97F4A7C15))
+    spread, half, low = pair_type(spread), pair_type(half), pair_type((1 << half) - 1)
+    to_slot = pair_type(8 * np.dtype(pair_type).itemsize - 20)
     while len(symbols) > 1 and room:
-        keys = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        keys = (symbols[:-1].astype(pair_type) << half) | symbols[1:]
+        slot = (keys * spread >> to_slot).astype(np.int64)
         inner = ~begins[1:]
         counts = np.bincount(slot[inner], minlength=1 << 20)
         # a slot counts at least as much as each of its pairs, so pairs worth taking lie in full slots
@@ -167,7 +183,7 @@ def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES)
         symbol[chosen] = first + sum(map(len, rules)) + np.arange(chosen.sum())
         taken = chosen[which]
         places, new = places[taken], symbol[which[taken]]
-        pair = np.column_stack([pairs[chosen] >> np.uint64(32), pairs[chosen] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+        pair = np.column_stack([pairs[chosen] >> half, pairs[chosen] & low]).astype(np.uint32)
         rules.append(pair)
         lengths.append(size[pair].sum(axis=1))
         size = np.concatenate([size, lengths[-1]])
