@@ -18,6 +18,7 @@ from crease.plans import (
     bowling,
     chase,
     facts,
+    form,
     model,
     overview,
     pairs,
@@ -343,6 +344,10 @@ def in_play_win_probability(spark, data_dir):
     return chase.in_play_win_probability(_t(spark, data_dir))
 
 
+def form_before_match(spark, data_dir):
+    return form.form_before_match(_t(spark, data_dir))
+
+
 # Stored tables that later jobs build on
 def delivery_facts(spark, data_dir):
     return facts.store_delivery_facts(_t(spark, data_dir), TableStore.for_session(spark))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from typing import get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +42,19 @@ ORDER = {
 }
 
 
+def _parsed(text: str, kind: Any) -> Any:
+    """``text`` as a value of the type ``kind``; lists are separated by commas."""
+    if kind in (int, float):
+        return kind(text)
+    if get_origin(kind) in (list, tuple):
+        return get_origin(kind)(_parsed(x, get_args(kind)[0]) for x in (text.split(",") if text else []))
+    if kind is str or str in get_args(kind):
+        return text
+    raise ValueError(f"cannot read a {kind} from text")
+
+
 def requested(t: LeagueTables, name: str, parameters: list[str]) -> DataFrame:
-    """The report ``name`` with ``parameters`` such as ``min_matches=2``.
+    """The report ``name`` with ``parameters`` such as ``min_matches=2`` or ``counted_extras=1,3``.
 
     An unknown report or parameter, or a value of the wrong type, raises
     ValueError; parameters left out keep their defaults.
@@ -58,9 +69,9 @@ def requested(t: LeagueTables, name: str, parameters: list[str]) -> DataFrame:
         if not given or key not in known:
             raise ValueError(f"{name} has no parameter {key!r}; it takes {', '.join(known) or 'none'}")
         try:
-            values[key] = types[key](text) if types[key] in (int, float) else text
+            values[key] = _parsed(text, types[key])
         except ValueError:
-            raise ValueError(f"{key} must be {types[key].__name__}, not {text!r}") from None
+            raise ValueError(f"{key} must be {getattr(types[key], '__name__', types[key])}, not {text!r}") from None
     return report(t, **values)
 
 

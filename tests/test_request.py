@@ -6,8 +6,9 @@ import pytest
 
 from crease.__main__ import main
 from crease.plans import request
+from crease.plans.batting import top_strike_rates
 from crease.plans.venues import venue_toss_impact
-from tests.conftest import rows_of
+from tests.conftest import make_tables, rows_of
 
 
 def test_rows_come_once_each_in_order(spark, sf001):
@@ -36,3 +37,12 @@ def test_command_line_takes_parameters_and_prints_in_order(spark, data_root, cap
     assert len(printed) == 3 and printed == sorted(printed, reverse=True)
     with pytest.raises(SystemExit):
         main(["top_wicket_takers", f"{data_root}/sf0.001", "--set", "k=many"])
+
+
+def test_lists_are_read_by_their_type(spark):
+    t = make_tables(spark)
+    assert rows_of(request.requested(t, "top_strike_rates", ["min_balls=0", "counted_extras=1,3"])) == rows_of(
+        top_strike_rates(t, min_balls=0, counted_extras=(1, 3)))
+    for wrong in ("counted_extras=a", "counted_extras=1,,3", "min_balls=1,3"):
+        with pytest.raises(ValueError):
+            request.requested(t, "top_strike_rates", [wrong])
