@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their shard and slot in a reproducible shuffle."""
-    return sharding.shards(spark, docs, ["doc_id"])
+    return sharding.shards(spark, docs, ["doc_id", F.xxhash64("text")])
 
 
 STAGES = [
