@@ -49,14 +49,14 @@ def ordered_turns(spark: SparkSession, turns: DataFrame) -> DataFrame:
         "conv_id", (F.col("number") - F.col("first") + 1).alias("depth"), "role", "text")
 
 
-def _prefixes(ordered: DataFrame) -> DataFrame:
+def _prefixes(spark: SparkSession, ordered: DataFrame) -> DataFrame:
     """``(conv_id, depth, length, chars, node, parent, top)`` of every turn; ``top`` is the node of the first turn."""
-    lengths = ordered.groupBy("conv_id").agg(F.max("depth").alias("length"))
-    turns = ordered.select(
+    turns = stored(spark, ordered.select(
         "conv_id", "depth", F.char_length("text").cast("long").alias("chars"),
         F.floor((F.col("depth") - 1) / STRETCH).alias("stretch"),
         *(F.xxhash64(F.lit(seed), "depth", F.xxhash64(F.lit(seed), "role", F.length("role"), "text")).alias(name)
-          for seed, name in ((1, "x"), (2, "y"))))
+          for seed, name in ((1, "x"), (2, "y")))), "turns")
+    lengths = turns.groupBy("conv_id").agg(F.max("depth").alias("length"))
     # stretches, not conversations, are dealt out, as one conversation may hold very many turns
     dealt = turns.join(lengths, "conv_id").repartition("conv_id", "stretch")
     so_far = Window.partitionBy("conv_id", "stretch").orderBy("depth").rowsBetween(
@@ -94,7 +94,7 @@ def trie(spark: SparkSession, ordered: DataFrame, conversations: DataFrame | Non
     one) and ``ends_sha256`` (checksum of the sorted, comma-joined ids of the
     members that end here).  Without any conversation there is no node.
     """
-    rows = stored(spark, _prefixes(ordered), "prefixes")
+    rows = stored(spark, _prefixes(spark, ordered), "prefixes")
     members = (rows if conversations is None else conversations).select("conv_id").filter("conv_id IS NOT NULL").distinct()
     root = members.agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("conv_id")).filter("n_convs > 0").select(
         F.lit(ROOT).alias("node"), F.lit(None).cast("string").alias("parent"), F.lit(ROOT).alias("top"),

@@ -12,6 +12,8 @@ everything but letters, digits and non-ASCII characters as separators.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -97,12 +99,12 @@ class NoticeFinder:
                 end = line.find(" ", begin + len(notice.text) + notice.edits)
                 near.setdefault(id(notice), []).append(
                     (line.rfind(" ", 0, max(0, begin - notice.edits)) + 1, end if end >= 0 else len(line)))
-        found = []
+        found, blanks = [], [m.start() for m in re.finditer(" ", line)] if near else []
         for which, windows in near.items():
             notice = by_id[which]
             for begin, end in _merged(windows):
                 for m in notice.places(line, begin, end):
-                    first = line.count(" ", 0, m.start())
+                    first = bisect_left(blanks, m.start())
                     found.append(Found(notice.label, notice.text, first, m.group().count(" ") + 1,
                                        sum(m.fuzzy_counts)))
         return sorted(found, key=lambda f: (f.first_word, f.notice))

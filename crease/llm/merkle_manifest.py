@@ -87,25 +87,24 @@ class OpenTree:
         return self.runs[level][-1]
 
 
-def _built(block: pa.Table) -> tuple[pa.Table, list[Node], Node]:
+def _built(block: pa.Table, levels: int) -> tuple[pa.Table, list[Node], Node]:
     """A block in order, its nodes and its top; in a tree of several blocks all of them are equally high."""
     block = block.sort_by("place")
     tree = OpenTree()
     nodes = [tree.append(d) for d in block["digest"].to_pylist()]
-    return block, nodes, tree.top(LEVELS if block["size"][0].as_py() > FAN_OUT ** LEVELS else None)
+    return block, nodes, tree.top(levels if block["size"][0].as_py() > FAN_OUT ** levels else None)
 
 
-def _block_top(block: pa.Table) -> pa.Table:
-    block, _, top = _built(block)
-    size = -(-block["size"][0].as_py() // FAN_OUT ** LEVELS)
+def _block_top(block: pa.Table, levels: int) -> pa.Table:
+    block, _, top = _built(block, levels)
+    size = -(-block["size"][0].as_py() // FAN_OUT ** levels)
     return pa.table({"tree": block["tree"][:1], "place": block["block"][:1], "digest": [top.digest],
                      "size": pa.array([size], pa.int64())})
 
 
-def _handed_down(block: pa.Table, above: pa.Table) -> pa.Table:
+def _handed_down(block: pa.Table, above: pa.Table, levels: int) -> pa.Table:
     """The nodes of a block with their witnesses: within the block, then the block's own."""
-    block, nodes, top = _built(block)
-    elder, younger = above["elder"][0].as_py(), above["younger"][0].as_py()
+    block, nodes, top = _built(block, levels)
     witnesses = []
     for node in nodes:
         own = []
@@ -113,52 +112,54 @@ def _handed_down(block: pa.Table, above: pa.Table) -> pa.Table:
             own.append((node.elder, node.younger))
             node = node.parent
         witnesses.append(own)
-    for name, side, rest in (("elder", 0, elder), ("younger", 1, younger)):
-        block = block.append_column(name, pa.array([[s[side] for s in w] + rest for w in witnesses], pa.list_(pa.string())))
+    for side, name in enumerate(("elder", "younger")):
+        rest = above[name][0].as_py()
+        block = block.append_column(name, pa.array([[s[side] for s in own] + rest for own in witnesses], pa.list_(pa.string())))
     for name in ("subroot", "root"):
         block = block.append_column(name, pa.array([above[name][0].as_py()] * len(nodes), pa.string()))
     return block
 
 
-def _in_blocks(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("block", F.floor(F.col("place") / FAN_OUT ** LEVELS))
-
-
-def witnesses(spark: SparkSession, nodes: DataFrame) -> DataFrame:
+def witnesses(spark: SparkSession, nodes: DataFrame, levels: int = LEVELS) -> DataFrame:
     """``nodes(tree, place, size, digest, ...)`` with ``elder``, ``younger``, ``subroot`` and ``root``.
 
     ``tree`` numbers the trees from 0, ``place`` the leaves of each, and
     ``size`` is the number of its leaves.  ``elder`` and ``younger`` hold one
-    text of joined digests for each level up to the root.
+    text of joined digests for each level up to the root.  A task builds blocks
+    of ``levels`` levels.
     """
+    def in_blocks(layer: DataFrame) -> DataFrame:
+        return layer.withColumn("block", F.floor(F.col("place") / FAN_OUT ** levels))
+
     layers = [nodes]
     while (layers[-1].agg(F.max("size")).first()[0] or 1) > 1:
-        layers.append(stored(spark, _in_blocks(layers[-1]).groupBy("tree", "block").applyInArrow(
-            _block_top, "tree long, place long, digest string, size long"), "block-tops"))
+        layers.append(stored(spark, in_blocks(layers[-1]).groupBy("tree", "block").applyInArrow(
+            lambda block: _block_top(block, levels), "tree long, place long, digest string, size long"), "block-tops"))
     tops = layers[-1].select("tree", "digest")
     trees = tops.count()
     if trees > 1:
         above = witnesses(spark, tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"),
-                                             F.lit(trees).cast("long").alias("size"), "digest"))
+                                             F.lit(trees).cast("long").alias("size"), "digest"), levels)
         above = above.select(F.col("place").alias("tree"), "elder", "younger", F.col("digest").alias("subroot"), "root")
     else:
         none = F.array().cast("array<string>")
         above = tops.select("tree", none.alias("elder"), none.alias("younger"),
                             F.col("digest").alias("subroot"), F.col("digest").alias("root"))
-    above = above.withColumn("place", F.lit(0).cast("long"))
     if len(layers) == 1:
-        return nodes.join(above.drop("place"), "tree")
+        return nodes.join(above, "tree")
+    above = above.withColumn("place", F.lit(0).cast("long"))
     for layer in reversed(layers[:-1]):
-        layer = _in_blocks(layer)
+        layer = in_blocks(layer)
         above = above.select("tree", F.col("place").alias("block"), "elder", "younger", "subroot", "root")
         above = layer.groupBy("tree", "block").cogroup(above.groupBy("tree", "block")).applyInArrow(
-            _handed_down, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layer.schema)
-            + ", elder array<string>, younger array<string>, subroot string, root string")
-        above = above.drop("block")
+            lambda block, its: _handed_down(block, its, levels),
+            ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layer.schema)
+            + ", elder array<string>, younger array<string>, subroot string, root string").drop("block")
     return above
 
 
-def manifest(spark: SparkSession, docs: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
+def manifest(spark: SparkSession, docs: DataFrame, also: dict[str, Column] | None = None,
+             levels: int = LEVELS) -> DataFrame:
     """``(doc_id, source, leaf, elder, younger, subroot, root)`` for every row of ``docs``, and the columns ``also``.
 
     A leaf is the digest of ``doc_id``, ``source``, ``lang``, ``n_chars`` and
@@ -176,5 +177,5 @@ def manifest(spark: SparkSession, docs: DataFrame, also: dict[str, Column] | Non
     nodes = placed.join(groups, placed.source.eqNullSafe(groups.of)).select(
         "tree", (F.col("number") - F.col("first")).alias("place"), "size", F.col("leaf").alias("digest"),
         "doc_id", "source", *also)
-    return witnesses(spark, nodes).select("doc_id", "source", F.col("digest").alias("leaf"), "elder", "younger",
+    return witnesses(spark, nodes, levels).select("doc_id", "source", F.col("digest").alias("leaf"), "elder", "younger",
                                           "subroot", "root", *also)

@@ -139,8 +139,8 @@ def mix(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
 
 def mixed(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its own columns only."""
-    bounds = thresholds(spark, stored(spark, sized(docs), "sizes"), **options).select(F.struct("*").alias("_bounds"))
-    row = F.struct(*docs.columns)
-    times = copies(F.col("_bounds"), place_of("doc_id", "text"))
-    return docs.join(bounds, F.col("source").eqNullSafe(F.col("_bounds.source"))).select(
-        F.inline(F.array_repeat(row, times)))
+    bounds = thresholds(spark, stored(spark, sized(docs), "sizes"), **options).select(F.struct("*").alias("bounds"))
+    times = copies(F.col("bounds"), place_of("row.doc_id", "row.text"))
+    # rows travel as structs, so that no column of theirs can clash
+    return docs.select(F.struct("*").alias("row")).join(
+        bounds, F.col("row.source").eqNullSafe(F.col("bounds.source"))).select(F.inline(F.array_repeat("row", times)))

@@ -111,7 +111,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "licenses.n_words", F.size("outright").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         _labels(F.col("outright")).alias("base_labels"), _labels(notices).alias("labels"),
-        F.coalesce(best, F.lit(0.0)).alias("score"))
+        F.coalesce(best, F.lit(0.0)).alias("score"), notices.alias("notices"))
 
 
 def piece_tokens_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from crease.llm.words import letter_words
 from crease.session import stored
 
 STEMS = (4, 5, 6, 7, 8)
-PRIOR = 3.0
+PRIOR = 10.0
 DRIFT = 2.0
 REMEMBERED = 300_000  # words whose weight a worker keeps at hand
 LAMBDAS = np.arange(1, 41) / 10
@@ -101,13 +101,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
 
 
-def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000,
-          most_pieces: int = 200_000) -> ToxicityModel:
+def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 5_000) -> ToxicityModel:
     """Fit the model on at most ``sample_docs`` rows of ``docs`` with a ``toxic`` label in ``labels``.
 
     The sample is the labelled ids with the smallest hashes.  Four fifths of it
-    give the weights of the ``most_pieces`` most frequent pieces; the rest fits
-    the calibration.  Without a label of each kind every score is 0.
+    give the weights of all their pieces; the rest fits the calibration.  The
+    sample bounds what the driver holds, however many labels there are.  Without
+    a label of each kind every score is 0.
     """
     place = F.xxhash64("doc_id")
     chosen = (labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
@@ -134,7 +134,7 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs:
         return ToxicityModel({}, 1.0, 1.0, 0.0, -30.0)
     table = (fit.select("text", "toxic").mapInPandas(counted, "piece binary, docs long, toxic long")
              .groupBy("piece").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-             .filter("docs >= 3").orderBy(F.desc("docs"), "piece").limit(most_pieces).toPandas())
+             .toPandas())
     known = _weights({bytes(p): (t, n) for p, n, t in table.itertuples(index=False)}, n_toxic / n_docs)
     return _calibrated(known, sample.filter("calibrates"))
 
@@ -199,7 +199,7 @@ def scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]
     hold less than once in twenty, as (first_word, last_word, score).  Null and
     empty texts have no passages and the score of a text without evidence.
     """
-    shared = spark.sparkContext.broadcast(model)  # bounded by most_pieces
+    shared = spark.sparkContext.broadcast(model)  # bounded by the labelled sample
 
     @F.pandas_udf("score double, passages array<struct<first_word: int, last_word: int, score: double>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
