@@ -16,20 +16,24 @@ from crease.plans import (
     approx,
     batting,
     bowling,
+    cards,
     chase,
     facts,
     form,
     model,
     overview,
     pairs,
+    par_scores,
     players,
     quality,
+    ratings,
     report,
     request,
     scorecards,
     scoring,
     selection,
     standings,
+    strength,
     teams,
     venues,
 )
@@ -348,6 +352,35 @@ def form_before_match(spark, data_dir):
     return form.form_before_match(_t(spark, data_dir))
 
 
+# Full scorecards, ratings and par scores
+def team_strength(spark, data_dir):
+    return strength.team_strength(_t(spark, data_dir))
+
+
+def opponent_adjusted_ratings(spark, data_dir):
+    return ratings.opponent_adjusted_ratings(_t(spark, data_dir))
+
+
+def strike_rate_intervals(spark, data_dir):
+    return ratings.strike_rate_intervals(_t(spark, data_dir))
+
+
+def par_score_by_resources(spark, data_dir):
+    return par_scores.par_score_by_resources(_t(spark, data_dir))
+
+
+def match_scorecards(spark, data_dir):
+    return cards.match_scorecards(_t(spark, data_dir))
+
+
+def restated_innings_totals(spark, data_dir):
+    return cards.restated_innings_totals(_t(spark, data_dir))
+
+
+def player_run_values(spark, data_dir):
+    return cards.player_run_values(_t(spark, data_dir))
+
+
 # Stored tables that later jobs build on
 def delivery_facts(spark, data_dir):
     return facts.store_delivery_facts(_t(spark, data_dir), TableStore.for_session(spark))

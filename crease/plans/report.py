@@ -14,14 +14,18 @@ from crease.plans import (
     approx,
     batting,
     bowling,
+    cards,
     model,
     overview,
+    par_scores,
     players,
     quality,
+    ratings,
     scorecards,
     scoring,
     selection,
     standings,
+    strength,
     teams,
     venues,
 )
@@ -99,6 +103,13 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "approx_distinct_batters_per_season": approx.approx_distinct_batters_per_season,
     "approx_innings_total_quantiles": approx.approx_innings_total_quantiles,
     "match_outcome_model": model.match_outcome_model,
+    "team_strength": strength.team_strength,
+    "opponent_adjusted_ratings": ratings.opponent_adjusted_ratings,
+    "strike_rate_intervals": ratings.strike_rate_intervals,
+    "par_score_by_resources": par_scores.par_score_by_resources,
+    "match_scorecards": cards.match_scorecards,
+    "restated_innings_totals": cards.restated_innings_totals,
+    "player_run_values": cards.player_run_values,
 }
 
 

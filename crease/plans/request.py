@@ -39,6 +39,10 @@ ORDER = {
     "retention_shortlist_corrected": ["-win_percentage"],
     "venue_scoring_rate": ["-avg_runs_per_ball"],
     "season_points_table": ["season_id", "position"],
+    "team_strength": ["-strength"],
+    "opponent_adjusted_ratings": ["role", "-adjusted_rate"],
+    "strike_rate_intervals": ["-strike_rate"],
+    "player_run_values": ["-total_value"],
 }
 
 
