@@ -17,7 +17,10 @@ can hold them and a failed task leaves nothing behind.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,15 +37,21 @@ NARROW = 1 << 16  # symbols below this take two bytes, others four
 REMEMBERED = 1_000_000  # words whose ids a worker keeps at hand
 BREAK = "\x01"
 WHOLE = BREAK + "\x1c\x1d\x1e\x1f"
+LATIN_ENDS = "\u0250"  # letters before this one are lower-cased alike everywhere, but for a dotted capital I
+# Byte-level vocabularies write each byte as one printable character: itself, or one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 BLOCK = ("part int, ids_before long, n_ids long, first_symbol int, rules binary, lengths binary, symbols binary, "
          "doc_ids array<long>, doc_symbols array<int>")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins ids across white space, word by word.
+    """Encodes texts word by word, with a byte-level tokenizer that ignores case.
 
-    Each new word is encoded once, many in one call, with a control character
-    between them.  A text with control characters that could be mistaken for
+    It must never join ids across white space, nor letters with what follows
+    them.  Each new word is encoded once: Latin letters go straight to the
+    vocabulary's merges, all else passes the whole tokenizer, many words in one
+    call with a control character between them.  A text with control characters that could be mistaken for
     that one, or that only some libraries take for white space, is encoded as
     it is; so is one that holds an added token such as an end marker, in any
     case, as those are found in the raw text.
@@ -86,7 +95,13 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         parts = {w: self._stem(w) for w in new}
-        stems = list({s for pair in parts.values() for s in pair if s} - self.stems.keys())
+        stems, merged = [], self.tokenizer.model.tokenize
+        for s in {s for pair in parts.values() for s in pair if s} - self.stems.keys():
+            if s.isalpha() and max(s) < LATIN_ENDS and "\u0130" not in s:
+                named = s if s.isascii() else s.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+                self.stems[s] = array("I", [token.id for token in merged(named)]).tobytes()
+            else:
+                stems.append(s)
         for at in range(0, len(stems), 50_000):
             self._learn_stems(stems[at:at + 50_000])
         self.stems[""] = b""
@@ -101,13 +116,13 @@ class WordEncoder:
 
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
-        """The word without closing stops and commas, and those; the tokenizer cuts there too, and ignores case.
+        """The word without the punctuation that closes it, and that; the tokenizer cuts there too, and ignores case.
 
-        It cuts behind letters only, and some capitals turn into a letter and a
-        mark when they are lower-cased.
+        It cuts behind letters only, and some letters turn into a letter and a
+        mark when they are normalized or lower-cased.
         """
-        stem = word.rstrip(".,")
-        if not stem or not stem[-1].lower()[-1].isalpha():
+        stem = word.rstrip(string.punctuation)
+        if not stem or not unicodedata.normalize("NFC", stem[-1].lower())[-1].isalpha():
             stem = word
         return stem.lower() if stem.isascii() else stem, word[len(stem):]
 
@@ -159,7 +174,8 @@ def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES)
         # a slot counts at least as much as each of its pairs, so pairs worth taking lie in full slots
         bar = max(least_uses, int(counts.max()) // 16)
         places = np.flatnonzero(inner & (counts[slot] >= bar))
-        pairs, which, count = np.unique(keys[places], return_inverse=True, return_counts=True)
+        here = keys[places]
+        pairs, count = np.unique(here, return_counts=True)
         chosen = count >= bar
         if not chosen.any():
             if bar == least_uses:
@@ -167,7 +183,9 @@ def compress(ids: np.ndarray, starts: np.ndarray, least_uses: int = LEAST_USES)
             chosen = count == count.max()
             if count.max() < least_uses:
                 break
-        taken = chosen[which]
+        pairs = pairs[chosen]
+        which = np.minimum(np.searchsorted(pairs, here), len(pairs) - 1)
+        taken = pairs[which] == here
         places, which = places[taken], which[taken]
         run = np.flatnonzero(np.r_[True, np.diff(places) != 1])
         nth = np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))
