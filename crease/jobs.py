@@ -31,6 +31,7 @@ from crease.plans import (
     request,
     scorecards,
     scoring,
+    scouting,
     selection,
     standings,
     strength,
@@ -381,6 +382,15 @@ def player_run_values(spark, data_dir):
     return cards.player_run_values(_t(spark, data_dir))
 
 
+# Scouting
+def similar_players(spark, data_dir):
+    return scouting.similar_players(_t(spark, data_dir))
+
+
+def venue_specialists(spark, data_dir):
+    return scouting.venue_specialists(_t(spark, data_dir))
+
+
 # Stored tables that later jobs build on
 def delivery_facts(spark, data_dir):
     return facts.store_delivery_facts(_t(spark, data_dir), TableStore.for_session(spark))

@@ -23,6 +23,7 @@ from crease.plans import (
     ratings,
     scorecards,
     scoring,
+    scouting,
     selection,
     standings,
     strength,
@@ -110,6 +111,8 @@ ANALYSES: dict[str, Callable[[LeagueTables], DataFrame]] = {
     "match_scorecards": cards.match_scorecards,
     "restated_innings_totals": cards.restated_innings_totals,
     "player_run_values": cards.player_run_values,
+    "similar_players": scouting.similar_players,
+    "venue_specialists": scouting.venue_specialists,
 }
 
 
