@@ -136,13 +136,33 @@ def _joined(words: Column) -> Column:
 def _extended(words: Column, shared: Column, span: int, gram: int, window: int) -> Column:
     """All windows of ``span`` words around the shared hashes, as (start, end, phrase)."""
     last = F.size(words) - (span - 1)
-    places = _let(_hashes(words, gram), lambda h: F.filter(
-        F.transform(h, lambda x, i: F.when(F.array_contains(shared, x), i + 1)), lambda p: p.isNotNull()))
+    places = _let(_hashes(words, gram), lambda h: _places(h, shared))
     around = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p - (window - 1), p))))
     return F.transform(F.filter(around, lambda s: (s >= 1) & (s <= last)), lambda s: F.struct(
         s.alias("start"), (s + span).alias("end"), _joined(F.slice(words, s, span)).alias("phrase")))
 
 
+def _places(hashes: Column, shared: Column, before: Column | int = 0, parts: tuple[int, ...] = (65536, 2048, 64)) -> Column:
+    """Where, counted from 1, ``hashes`` holds a value of ``shared``.
+
+    The hashes are cut into parts and those into smaller ones.  Each part is
+    handed only the shared values that it holds, so the time grows with the
+    length of a text even if all of it is shared.
+    """
+    if not parts:
+        return F.filter(F.transform(hashes, lambda x, i: F.when(F.array_contains(shared, x), i + 1 + before)),
+                        lambda p: p.isNotNull())
+    size, *smaller = parts
+    starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(size))
+
+    def inside(start: Column) -> Column:
+        return _let(F.slice(hashes, start + 1, F.lit(size)), lambda part: _let(
+            F.array_intersect(part, shared), lambda held: F.when(
+                F.size(held) > 0, _places(part, held, start + before, tuple(smaller))).otherwise(F.array().cast("array<int>"))))
+
+    return F.flatten(F.transform(starts, inside))
+
+
 def _covered(spans: Column) -> Column:
     """How many words sorted (start, end) spans cover together."""
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("upto"))
