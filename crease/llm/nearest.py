@@ -15,22 +15,28 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.session import stored
 
 LEAF = 256
-# Sums of products below this are exact in a double.
+# Whole numbers below this, and sums of products below it, are exact in a double.
 EXACT = float(1 << 53)
+LARGEST = (1 << 63) - 1
 SCORES = "query_id long, query_hash long, vec_id long, score long"
 
 
 def scaled(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, v)``: each component times ``scale``, rounded down; only whole, finite vectors."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < F.lit(float("inf"))))
+
+    def whole(x: Column) -> Column:
+        # doubles from ``EXACT`` on are whole, and may be too large for the long that floor returns
+        return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
     return vectors.filter("vec_id IS NOT NULL AND embedding IS NOT NULL").filter(finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"))
+        "vec_id", F.transform("embedding", lambda x: whole(x.cast("double") * scale)).alias("v"))
 
 
 def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
@@ -82,8 +88,36 @@ def search(queries: np.ndarray, query_ids: np.ndarray, beat: np.ndarray, points:
                          "score": scores[kept].astype(np.int64)})
 
 
+def search_huge(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+    """What :func:`search` returns, for numbers of any size; scores outside the range of a long become its ends."""
+    whole = np.array([[int(x) for x in p] for p in points], dtype=object).reshape(points.shape)
+    found = []
+    for row, query in enumerate(queries):
+        scores = whole @ np.array([int(x) for x in query], dtype=object)
+        scores = np.array([max(-LARGEST, min(LARGEST, s)) for s in scores], np.int64)
+        others = np.flatnonzero(ids != query_ids[row])
+        best = others[np.lexsort((ids[others], -scores[others]))[:k]]
+        found.append(pd.DataFrame({"query": row, "vec_id": ids[best], "score": scores[best]}))
+    return pd.concat(found)
+
+
+def search_all(queries: np.ndarray, query_ids: np.ndarray, beat: np.ndarray, points: np.ndarray,
+               ids: np.ndarray, k: int) -> pd.DataFrame:
+    """:func:`search`, except for vectors so large that a double cannot hold their products exactly."""
+    small = np.sqrt(EXACT / max(queries.shape[1], 1)) / 2
+    huge_query, huge_point = np.abs(queries).max(axis=1, initial=0) > small, np.abs(points).max(axis=1, initial=0) > small
+    found = []
+    for q, p, one in ((~huge_query, ~huge_point, search), (~huge_query, huge_point, search_huge),
+                      (huge_query, np.full(len(points), True), search_huge)):
+        if q.any() and p.any():
+            known = (beat[q],) if one is search else ()
+            part = one(queries[q], query_ids[q], *known, points[p], ids[p], k)
+            found.append(part.assign(query=np.flatnonzero(q)[part["query"].to_numpy(int)]))
+    return pd.concat(found)
+
+
 def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
-          shard_rows: int = 20_000, block_rows: int = 2_000) -> DataFrame:
+          shard_rows: int = 20_000, block_rows: int = 20_000) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest integer inner products of each query.
 
     Queries are the rows of ``vectors(vec_id, embedding, ...)`` whose id
@@ -91,7 +125,11 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
     go to the smaller id.  Vectors that are null, or hold a null, a NaN or an
     infinity, take no part; a repeated id counts as one vector for the query
     itself and as several candidates for the others.  A repeated query row is
-    answered once; different vectors under one id are each answered.
+    answered once; different vectors under one id are each answered.  A score
+    outside the range of a long is given as the nearest end of that range.
+
+    A task holds one shard and one block.  Each block of queries meets a copy
+    of all vectors, so blocks are as large as shards.
     """
     ready = stored(spark, scaled(vectors).withColumn("width", F.size("v")), "vectors")
     total = ready.count()
@@ -107,12 +145,10 @@ def top_k(spark: SparkSession, vectors: DataFrame, every: int = 50, k: int = 5,
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "query_hash": [], "vec_id": [], "score": []}).astype("int64")
         q, p = np.stack(asked["v"].to_numpy()), np.stack(held["v"].to_numpy())
-        if q.size and np.abs(q).max() * np.abs(p).max() * q.shape[1] >= EXACT:
-            raise ValueError("vectors are too large for exact 64-bit inner products")
-        found = search(q, asked["vec_id"].to_numpy(), asked["beat"].to_numpy(), p, held["vec_id"].to_numpy(), k)
+        found = search_all(q, asked["vec_id"].to_numpy(), asked["beat"].to_numpy(), p, held["vec_id"].to_numpy(), k)
         of = found["query"].to_numpy()
         return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[of], "query_hash": asked["query_hash"].to_numpy()[of],
-                             "vec_id": found["vec_id"], "score": found["score"]})
+                             "vec_id": found["vec_id"].to_numpy(), "score": found["score"].to_numpy()})
 
     def met(asked: DataFrame) -> DataFrame:
         # both sides stem from one table, so this one gets columns of its own

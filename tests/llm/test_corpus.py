@@ -111,8 +111,9 @@ def test_near_duplicates_equal_brute_force(spark):
 
 
 def test_contamination_equals_brute_force(spark):
-    items = [prose(500 + i, 30) for i in range(5)] + ["short ITEM here", "!!", None]
-    texts = [*ODD, f"x {items[0][:90]} y", f"{items[1]} {items[2]}", "a short item here b", prose(7, 900) + " " + items[3]]
+    long = prose(505, 5000)
+    items = [prose(500 + i, 30) for i in range(5)] + ["short ITEM here", "!!", None, long]
+    texts = [*ODD, long, f"{long[:9000]} changed {long[9000:]}", f"x {items[0][:90]} y", f"{items[1]} {items[2]}", "a short item here b", prose(7, 900) + " " + items[3]]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.contamination(spark, documents(spark, texts), bench).collect()}
 
@@ -154,6 +155,20 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert got == expected
 
 
+def test_nearest_vectors_with_huge_components(spark):
+    rng = np.random.default_rng(6)
+    vectors = [rng.integers(-9, 9, 4).astype(float).tolist() for _ in range(150)]
+    # products beyond the exact range of a double, and beyond that of a long
+    vectors[50], vectors[7], vectors[8], vectors[9] = [3e7, 1., 0., 2.], [2e6, 1., 1., 1.], [2e6, 1., 1., 2.], [1e30, 0., 0., 1.]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in nearest.top_k(spark, rows, shard_rows=40).collect())
+    whole = [[int(256 * x) for x in v] for v in vectors]
+    limit = (1 << 63) - 1
+    expected = [(q, rank + 1, v, -s) for q in (0, 50, 100) for rank, (s, v) in enumerate(sorted(
+        (-max(-limit, min(limit, sum(a * b for a, b in zip(whole[q], whole[v])))), v) for v in range(150) if v != q)[:5])]
+    assert got == expected
+
+
 def test_nearest_vectors_of_repeated_queries(spark):
     vectors = [[float(i % 13), float(i % 7)] for i in range(120)]
     rows = [*enumerate(vectors), (50, vectors[50]), (50, vectors[50]), (100, [-3.0, 2.0])]
