@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 15
@@ -75,11 +75,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def learn(docs: DataFrame, docs_per_lang: int = 250, least_precision: float = 0.99) -> LanguageModel:
+def excerpt(text: Column, chars: int) -> Column:
+    """``text`` if it has at most ``chars`` characters, else that many from a place that its hash names."""
+    spare = F.greatest(F.char_length(text) - chars, F.lit(0))
+    return F.substring(text, (F.pmod(F.xxhash64(text), spare + 1) + 1).cast("int"), F.lit(chars))
+
+
+def learn(docs: DataFrame, docs_per_lang: int = 250, least_precision: float = 0.99,
+          chars_per_doc: int = 20_000) -> LanguageModel:
     """Fit a model on at most ``docs_per_lang`` rows of ``docs(doc_id, text, lang)`` for each language.
 
     The sample is the rows with the smallest hashes of ``doc_id``; rows without
-    text or language teach nothing.
+    text or language teach nothing.  Longer texts teach by an excerpt of
+    ``chars_per_doc`` characters, so a sample stays small whatever its texts.
     """
     place = F.xxhash64("doc_id")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
@@ -87,7 +95,8 @@ def learn(docs: DataFrame, docs_per_lang: int = 250, least_precision: float = 0.
            .withColumn("nth", nth).filter(F.col("nth") <= docs_per_lang))
     # at most docs_per_lang small rows for each of a few languages
     rows = docs.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id", "left_semi").filter(
-        "lang IS NOT NULL AND text IS NOT NULL").select("text", "lang").toPandas().sort_values(["lang", "text"])
+        "lang IS NOT NULL AND text IS NOT NULL").select(
+            excerpt(F.col("text"), chars_per_doc).alias("text"), "lang").toPandas().sort_values(["lang", "text"])
     return fit(rows["text"].tolist(), rows["lang"].tolist(), least_precision)
 
 

@@ -142,6 +142,13 @@ def test_languages_of_unseen_texts():
     assert [model.predict(t) for t in (None, "", "123 !")] == [("und", 0.0)] * 3
 
 
+def test_long_texts_teach_by_an_excerpt(spark):
+    texts = ["", "short", "ñandú" * 4, prose(3, 500)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    cut = [r[0] for r in rows.select(language.excerpt(F.col("text"), 20)).collect()]
+    assert cut[:3] == texts[:3] and len(cut[3]) == 20 and cut[3] in texts[3]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=8).round(1).tolist() for _ in range(400)]
