@@ -132,23 +132,31 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs:
     n_docs, n_toxic = fit.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n_docs:
         return ToxicityModel({}, 1.0, 1.0, 0.0, -30.0)
-    table = (fit.select("text", "toxic").mapInPandas(counted, "piece binary, docs long, toxic long")
-             .groupBy("piece").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-             .toPandas())
-    known = _weights({bytes(p): (t, n) for p, n, t in table.itertuples(index=False)}, n_toxic / n_docs)
+    counts = (fit.select("text", "toxic").mapInPandas(counted, "piece binary, docs long, toxic long")
+              .groupBy("piece").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
+    known = _weights(counts.toPandas(), n_toxic / n_docs)
     return _calibrated(known, sample.filter("calibrates"))
 
 
-def _weights(counts: dict[bytes, tuple[int, int]], base: float) -> dict[bytes, float]:
-    """Log-odds of each piece against the average, less the drift; shorter pieces are priors of longer ones."""
+def _weights(counts: pd.DataFrame, base: float) -> dict[bytes, float]:
+    """Log-odds of each piece against the average, less the drift; shorter pieces are priors of longer ones.
+
+    ``counts`` has a row per piece with the texts that hold it (``docs``) and the toxic ones among them.
+    Their million or so pieces are held once: the dictionary of shares becomes that of the weights.
+    """
     share: dict[bytes, float] = {}
-    for piece in sorted(counts, key=lambda p: (not p.endswith(b"*"), len(p))):
+    names, toxic_docs, all_docs = (counts[c].to_numpy() for c in ("piece", "toxic", "docs"))
+    order = np.lexsort(([len(p) for p in names], [not p.endswith(b"*") for p in names]))
+    for at in order:
+        piece = bytes(names[at])
         word = piece.rstrip(b"*")
         shorter = [p for p in pieces(word) if p != piece and p in share]
-        toxic, docs = counts[piece]
+        toxic, docs = int(toxic_docs[at]), int(all_docs[at])
         share[piece] = (toxic + PRIOR * (share[shorter[-1]] if shorter else base)) / (docs + PRIOR)
     average = np.log(base / (1 - base))
-    return {p: float(np.log(s / (1 - s)) - average - DRIFT) for p, s in share.items()}
+    for piece, s in share.items():
+        share[piece] = float(np.log(s / (1 - s)) - average - DRIFT)
+    return share
 
 
 def _calibrated(known: dict[bytes, float], sample: DataFrame) -> ToxicityModel:
