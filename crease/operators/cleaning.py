@@ -44,8 +44,8 @@ def latest_per_delivery(rows: DataFrame) -> DataFrame:
     return newest.select(*DELIVERY_COLUMNS)
 
 
-def by_match(rows: DataFrame) -> DataFrame:
-    """Rows hash-partitioned by ``match_id``.
+def by_match(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows hash-partitioned by ``match_id``; ``LeagueTables.match_partitions`` keeps each task's share small.
 
     The cleaned feed, extras and dismissals are all laid out this way, so the
     known-match filter, the per-delivery dedupe, the joins on the delivery key
@@ -57,24 +57,29 @@ def by_match(rows: DataFrame) -> DataFrame:
     deliveries, so no partition runs hot even for the team in a fifth of all
     matches.
     """
-    return rows.repartition("match_id")
+    return rows.repartition(partitions, "match_id") if partitions else rows.repartition("match_id")
 
 
-def _known_matches(matches: DataFrame) -> DataFrame:
+def known_matches(matches: DataFrame) -> DataFrame:
     return matches.select("match_id").distinct()
 
 
+def delivery_versions(t: LeagueTables) -> DataFrame:
+    """The stored cleaned feed if the bundle carries one, else every version of every delivery as loaded."""
+    return (t.ball_by_ball if t.current_deliveries is None else t.current_deliveries).select(*DELIVERY_COLUMNS)
+
+
 def clean_deliveries(t: LeagueTables) -> Cleaned:
     """Current row per delivery among deliveries of known matches; orphans quarantined.
 
     When the bundle already carries a stored cleaned feed
     (``t.current_deliveries``), that table is returned as the kept rows.
     """
-    known = _known_matches(t.matches)
+    known = known_matches(t.matches)
     orphans = t.ball_by_ball.join(known, "match_id", "left_anti")
     if t.current_deliveries is not None:
         return Cleaned(t.current_deliveries.select(*DELIVERY_COLUMNS), orphans)
-    kept = latest_per_delivery(by_match(t.ball_by_ball).join(known, "match_id", "left_semi"))
+    kept = latest_per_delivery(by_match(t.ball_by_ball, t.match_partitions).join(known, "match_id", "left_semi"))
     return Cleaned(kept.select(*DELIVERY_COLUMNS), orphans)
 
 
@@ -93,7 +98,7 @@ def merge_deliveries(target: DataFrame, batch: DataFrame, matches: DataFrame) ->
     scanned but never shuffled; a large batch takes shuffled joins with the
     same result.
     """
-    known = _known_matches(matches)
+    known = known_matches(matches)
     arriving = batch.select(*DELIVERY_COLUMNS)
     newest = latest_per_delivery(arriving.join(known, "match_id", "left_semi"))
     stored = target.select(*DELIVERY_COLUMNS)
@@ -134,21 +139,22 @@ def clean_matches(t: LeagueTables) -> Cleaned:
                    checked.filter(F.col("reason").isNotNull()).select(*MATCH_COLUMNS, "reason"))
 
 
-def _clean_on_delivery(rows: DataFrame, deliveries: DataFrame, name: str) -> Cleaned:
-    distinct_rows = by_match(rows.select(*SCHEMAS[name].fieldNames())).distinct()
-    keys = by_match(deliveries.select(*DELIVERY_KEY)).distinct()
+def _clean_on_delivery(t: LeagueTables, name: str) -> Cleaned:
+    """Both feeds are dealt out by the whole delivery key, so the join moves neither of them again."""
+    distinct_rows = t.table(name).repartition(t.match_partitions, *DELIVERY_KEY).distinct()
+    keys = t.ball_by_ball.select(*DELIVERY_KEY).repartition(t.match_partitions, *DELIVERY_KEY)
     return Cleaned(distinct_rows.join(keys, DELIVERY_KEY, "left_semi"),
                    distinct_rows.join(keys, DELIVERY_KEY, "left_anti"))
 
 
 def clean_extra_runs(t: LeagueTables) -> Cleaned:
     """Distinct extras rows whose delivery key exists in ``ball_by_ball``; others quarantined."""
-    return _clean_on_delivery(t.extra_runs, t.ball_by_ball, "extra_runs")
+    return _clean_on_delivery(t, "extra_runs")
 
 
 def clean_wickets(t: LeagueTables) -> Cleaned:
     """Distinct dismissal rows whose delivery key exists in ``ball_by_ball``; others quarantined."""
-    return _clean_on_delivery(t.wicket_taken, t.ball_by_ball, "wicket_taken")
+    return _clean_on_delivery(t, "wicket_taken")
 
 
 def distinct_extras(t: LeagueTables) -> DataFrame:
@@ -159,12 +165,12 @@ def distinct_extras(t: LeagueTables) -> DataFrame:
     shuffle of the raw delivery feed) that :func:`clean_extra_runs` makes.
     Laid out by match like the cleaned feed, so the join does not move it again.
     """
-    return by_match(t.extra_runs).distinct()
+    return by_match(t.extra_runs, t.match_partitions).distinct()
 
 
 def distinct_wickets(t: LeagueTables) -> DataFrame:
     """Dismissal rows with repeats collapsed, for joins to clean deliveries (laid out by match)."""
-    return by_match(t.wicket_taken).distinct()
+    return by_match(t.wicket_taken, t.match_partitions).distinct()
 
 
 KEY_MATCH = ("x.match_id = b.match_id AND x.innings_no = b.innings_no "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +23,10 @@ class SchemaMismatch(ValueError):
     """A table file lacks a declared column or stores it with another type."""
 
 
+# Matches laid out in one partition: some 200,000 deliveries, which take about 100 MB while they are grouped.
+MATCHES_PER_PARTITION = 1000
+
+
 @dataclass(frozen=True)
 class LeagueTables:
     """The eleven league tables as lazy DataFrames with declared schemas."""
@@ -45,6 +50,12 @@ class LeagueTables:
     def spark(self) -> SparkSession:
         return self.matches.sparkSession
 
+    @cached_property
+    def match_partitions(self) -> int:
+        """How many partitions hold the feeds by match: a task's share stays the same as the archive grows."""
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                   -(-self.matches.count() // MATCHES_PER_PARTITION))
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise KeyError(f"unknown league table {name!r}; expected one of {TABLE_NAMES}")
