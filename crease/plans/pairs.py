@@ -20,7 +20,7 @@ def partnerships(t: LeagueTables, batting_partner: DataFrame) -> DataFrame:
     without one, or with the striker in that place, are left out.  A pair that
     resumes later stays one row, numbered by its first delivery.
     """
-    partners = by_match(batting_partner.filter("non_striker IS NOT NULL")).distinct()
+    partners = by_match(batting_partner.filter("non_striker IS NOT NULL"), t.match_partitions).distinct()
     balls = scored_deliveries(t).join(partners, DELIVERY_KEY).filter("striker <> non_striker").withColumns({
         "batter_1": F.least("striker", "non_striker"), "batter_2": F.greatest("striker", "non_striker")})
 

@@ -2,9 +2,7 @@
 
 These reports read deliveries as cleaned (one current row per delivery key,
 known matches only), extras and dismissals with repeats collapsed, and
-matches collapsed to one row per match_id.  The clean deliveries come out of
-an aggregation keyed by the delivery key, so the joins to extras and wickets
-on that key reuse its partitioning and only the small side moves.
+matches collapsed to one row per match_id.
 """
 
 from __future__ import annotations
@@ -13,7 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import innings_phase, ratio
-from crease.operators.cleaning import clean_deliveries, distinct_extras, distinct_wickets
+from crease.operators.cleaning import (
+    by_match,
+    clean_deliveries,
+    delivery_versions,
+    distinct_extras,
+    distinct_wickets,
+    known_matches,
+)
 from crease.operators.relations import unique_matches
 from crease.sources.schemas import DELIVERY_KEY, NO_BALLS, RETIRED_HURT, WIDES
 from crease.sources.tables import LeagueTables
@@ -44,10 +49,24 @@ def _wickets_per_delivery(t: LeagueTables) -> DataFrame:
 
 
 def scored_deliveries(t: LeagueTables) -> DataFrame:
-    """Clean deliveries with their extras and dismissals attached (0 where none)."""
-    rows = (clean_deliveries(t).clean
-            .join(_extras_per_delivery(t), DELIVERY_KEY, "left")
-            .join(_wickets_per_delivery(t), DELIVERY_KEY, "left"))
+    """Clean deliveries with their extras and dismissals attached (0 where none).
+
+    The three feeds are stacked and grouped by delivery key, which picks the
+    current version of a delivery and attaches the rest to it.  So deliveries
+    cross the network once, by match, and reports can group by match in place.
+    """
+    extras = _extras_per_delivery(t).dropna(subset=DELIVERY_KEY)
+    wickets = _wickets_per_delivery(t).dropna(subset=DELIVERY_KEY)
+    deliveries = delivery_versions(t).withColumn("delivered", F.lit(True))
+    feeds = by_match(deliveries.unionByName(extras, allowMissingColumns=True)
+                     .unionByName(wickets, allowMissingColumns=True), t.match_partitions)
+    if t.current_deliveries is None:
+        # Ids are distinct; Spark would repeat a semi join for each of the stacked feeds.
+        feeds = feeds.join(known_matches(t.matches), "match_id")
+    attached = [c for c in (*extras.columns, *wickets.columns, "delivered") if c not in DELIVERY_KEY]
+    rows = feeds.groupBy(*DELIVERY_KEY).agg(
+        *(F.max_by(c, "loaded_at").alias(c) for c in ("team_batting", "team_bowling", "striker", "bowler", "runs_scored")),
+        *(F.max(c).alias(c) for c in attached)).filter("delivered")
     return rows.select(
         *DELIVERY_KEY, "team_batting", "team_bowling", "striker", "bowler",
         F.coalesce("runs_scored", F.lit(0)).alias("bat_runs"),

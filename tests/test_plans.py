@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from crease.operators import cleaning
 from tests.test_oracles import CASES
 
 
@@ -52,6 +53,34 @@ def test_scorecards_move_each_feed_once(spark, sf001):
     assert all("hashpartitioning(match_id#" in line and ", 8)" in line for line in exchanges)
 
 
+@pytest.mark.parametrize("all_keys", ["false", "true"])
+def test_joins_never_move_deliveries_again(spark, sf001, all_keys):
+    """Whether or not the session lets a join on the delivery key use a layout by match."""
+    from crease.plans import scorecards
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                   "spark.sql.requireAllClusterKeysForCoPartition")}
+    try:
+        for key, value in zip(before, ("-1", all_keys)):
+            spark.conf.set(key, value)
+        plans = [_plan(scorecards.innings_totals(sf001)), _plan(cleaning.clean_wickets(sf001).clean)]
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 2]
+
+
+def test_partitions_grow_with_the_matches(spark, sf001, monkeypatch):
+    from dataclasses import replace
+
+    from crease.plans import quality, scoring, selection
+    monkeypatch.setattr("crease.sources.tables.MATCHES_PER_PARTITION", 10)
+    t = replace(sf001)
+    parts = -(-sf001.matches.count() // 10)
+    assert parts > 8 and t.match_partitions == parts
+    for report in (scoring.batter_boundaries, quality.data_quality_report, selection.player_scorecard):
+        assert f", {parts})" in _plan(report(t)), report.__name__
+
+
 def _nearest_exchange(plan: str, marker: str) -> list[str | None]:
     """For each scan line containing ``marker``: the first Exchange on its way to the root, if any."""
     lines = plan.splitlines()
