@@ -76,6 +76,12 @@ def _events(feeds: dict[str, DataFrame], names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _place(row: list) -> str:
+    """The place of a delivery as JSON text; plain formatting is much faster than the encoder."""
+    innings, over, ball = row[:3]
+    return json.dumps(row[:3]) if None in (innings, over, ball) else f"[{innings}, {over}, {ball}]"
+
+
 def _updated(state, batches: Iterator[pd.DataFrame]) -> dict:
     """The stored match with new events merged in.
 
@@ -87,12 +93,12 @@ def _updated(state, batches: Iterator[pd.DataFrame]) -> dict:
     else:
         match = {"matches": False, "ball_by_ball": {}, "extra_runs": [], "wicket_taken": [], "reported": []}
     for batch in batches:
-        for feed, text in zip(batch["feed"], batch["row"]):
-            row = json.loads(text)
+        # one call reads all rows of the batch
+        for feed, row in zip(batch["feed"], json.loads(f"[{','.join(batch['row'])}]")):
             if feed == "matches":
                 match["matches"] = True
             elif feed == "ball_by_ball":
-                place = json.dumps(row[:3])
+                place = _place(row)
                 known = match["ball_by_ball"].get(place)
                 if known is None or row[3] >= known[3]:
                     match["ball_by_ball"][place] = row
@@ -102,7 +108,8 @@ def _updated(state, batches: Iterator[pd.DataFrame]) -> dict:
 
 
 def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")]).astype("Int64")
+    """Whole numbers and nulls as they are; converting each small frame would take longer than filling it."""
+    return pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")], dtype=object)
 
 
 def _innings_scores(key, batches, state):
@@ -111,9 +118,9 @@ def _innings_scores(key, batches, state):
     if not match["matches"]:
         return
     balls = match["ball_by_ball"]
-    extras = [x for x in match["extra_runs"] if json.dumps(x[:3]) in balls]
-    wickets = [w for w in match["wicket_taken"] if json.dumps(w[:3]) in balls]
-    illegal = {json.dumps(x[:3]) for x in extras if x[3] in (WIDES, NO_BALLS)}
+    extras = [x for x in match["extra_runs"] if _place(x) in balls]
+    wickets = [w for w in match["wicket_taken"] if _place(w) in balls]
+    illegal = {_place(x) for x in extras if x[3] in (WIDES, NO_BALLS)}
     rows = []
     for innings in sorted({b[0] for b in balls.values()}):
         own = {place: b for place, b in balls.items() if b[0] == innings}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,13 @@ def test_tally_forgets_a_corrected_striker(spark, scratch):
     got = _run(spark, PARTS, live.live_batting_tally, live.read_batting_tally, scratch)
     assert rows_of(got) == [(1, 1, 10, 3)]
     assert rows_of(got) == rows_of(_tally_of(_whole(spark)))
+
+
+def test_rows_of_a_batch_are_read_in_one_call(monkeypatch):
+    calls, load = [], live.json.loads
+    monkeypatch.setattr(live.json, "loads", lambda text: calls.append(text) or load(text))
+    rows = [f"[1,1,{ball},5,1,2,3,4]" for ball in range(1, 101)] + ["[1,null,1,5,1,2,3,null]"]
+    match = live._updated(SimpleNamespace(exists=False), [pd.DataFrame({"feed": "ball_by_ball", "row": rows})])
+    assert len(calls) == 1
+    assert len(match["ball_by_ball"]) == 101
+    assert match["ball_by_ball"]["[1, null, 1]"] == [1, None, 1, 5, 1, 2, 3, None]
