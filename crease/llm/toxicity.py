@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,12 +87,18 @@ def segments(weights: np.ndarray) -> list[tuple[float, int, int]]:
 
 @dataclass
 class ToxicityModel:
-    known: dict[bytes, float]
+    """``weights`` has the columns ``piece`` and ``weight``; only tasks, which look words up, make a dictionary of it."""
+
+    weights: pa.Table
     lam: float
     k: float
     slope: float
     offset: float
 
+    @cached_property
+    def known(self) -> dict[bytes, float]:
+        return dict(zip(self.weights["piece"].to_pylist(), self.weights["weight"].to_pylist()))
+
     def evidence(self, scores: np.ndarray, n_words: int) -> float:
         """Log of the summed chances of the segments against ordinary text of that length."""
         top = max(0.0, self.lam * scores.max()) if len(scores) else 0.0
@@ -106,8 +114,9 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs:
 
     The sample is the labelled ids with the smallest hashes.  Four fifths of it
     give the weights of all their pieces; the rest fits the calibration.  The
-    sample bounds what the driver holds, however many labels there are.  Without
-    a label of each kind every score is 0.
+    sample bounds what the driver holds, however many labels there are: pieces
+    are weighed in tasks and reach it as one compact table.  Without a label of
+    each kind every score is 0.
     """
     place = F.xxhash64("doc_id")
     chosen = (labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
@@ -131,11 +140,21 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs:
     fit = sample.filter("NOT calibrates")
     n_docs, n_toxic = fit.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n_docs:
-        return ToxicityModel({}, 1.0, 1.0, 0.0, -30.0)
+        return ToxicityModel(pa.table({"piece": pa.array([], pa.binary()), "weight": pa.array([], pa.float64())}),
+                             1.0, 1.0, 0.0, -30.0)
+
+    def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(batches)
+        if held:
+            weights = _weights(pd.concat(held), n_toxic / n_docs)
+            yield pd.DataFrame({"piece": list(weights), "weight": list(weights.values())})
+
+    # a piece leans on shorter ones, which begin with the same bytes and so lie in the same partition
     counts = (fit.select("text", "toxic").mapInPandas(counted, "piece binary, docs long, toxic long")
-              .groupBy("piece").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
-    known = _weights(counts.toPandas(), n_toxic / n_docs)
-    return _calibrated(known, sample.filter("calibrates"))
+              .withColumn("begin", F.substring("piece", 1, min(STEMS))).repartition("begin")
+              .groupBy("begin", "piece").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")))
+    weights = counts.select("piece", "docs", "toxic").mapInPandas(weighed, "piece binary, weight double")
+    return _calibrated(weights.toArrow(), sample.filter("calibrates"))
 
 
 def _weights(counts: pd.DataFrame, base: float) -> dict[bytes, float]:
@@ -159,9 +178,11 @@ def _weights(counts: pd.DataFrame, base: float) -> dict[bytes, float]:
     return share
 
 
-def _calibrated(known: dict[bytes, float], sample: DataFrame) -> ToxicityModel:
+def _calibrated(weights: pa.Table, sample: DataFrame) -> ToxicityModel:
+    model = ToxicityModel(weights, 1.0, 1.0, 1.0, 0.0)
+
     def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weigh = WordWeights(known)
+        weigh = WordWeights(model.known)
         for batch in batches:
             rows = []
             for text, toxic in zip(batch["text"], batch["toxic"]):
@@ -173,15 +194,13 @@ def _calibrated(known: dict[bytes, float], sample: DataFrame) -> ToxicityModel:
     rows = sample.select("text", "toxic").mapInPandas(
         scanned, "toxic int, n long, scores array<double>, powers array<double>").toPandas()
     plain = rows[(rows["toxic"] == 0) & (rows["n"] > 0)]
-    lam, k = 1.0, 1.0
     if len(plain):
         n = int(plain["n"].sum())
         # lam solves mean(exp(lam * weight)) = 1 over ordinary words
-        lam = float(LAMBDAS[min(int(np.argmax(np.stack(plain["powers"]).sum(axis=0) / n >= 1)) or len(LAMBDAS) - 1,
-                                len(LAMBDAS) - 1)])
+        model.lam = float(LAMBDAS[min(int(np.argmax(np.stack(plain["powers"]).sum(axis=0) / n >= 1)) or len(LAMBDAS) - 1,
+                                      len(LAMBDAS) - 1)])
         chance = np.concatenate([np.asarray(s) for s in plain["scores"]])
-        k = float(((chance >= 1).sum() + 1) * np.exp(lam) / n)
-    model = ToxicityModel(known, lam, k, 1.0, 0.0)
+        model.k = float(((chance >= 1).sum() + 1) * np.exp(model.lam) / n)
     if rows["toxic"].nunique() == 2:
         x = np.array([model.evidence(np.asarray(s), n) for s, n in zip(rows["scores"], rows["n"])])
         model.slope, model.offset = _logistic(x, rows["toxic"].to_numpy(float))
