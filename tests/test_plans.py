@@ -69,6 +69,27 @@ def test_joins_never_move_deliveries_again(spark, sf001, all_keys):
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 2]
 
 
+@pytest.mark.parametrize("report", ["scorecards"])
+def test_dismissals_partners_and_extras_come_to_the_deliveries(report, spark, sf001, data_root):
+    """Every feed is dealt out by match, and none by delivery, so nothing moves the deliveries again."""
+    from crease.plans import cards, pairs, ratings
+    from crease.sources.tables import read_table
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                   "spark.sql.requireAllClusterKeysForCoPartition")}
+    try:
+        for key, value in zip(before, ("-1", "true")):
+            spark.conf.set(key, value)
+        plan = _plan({"scorecards": lambda: cards.match_scorecards(sf001),
+                      "partnerships": lambda: pairs.partnerships(sf001, read_table(spark, f"{data_root}/sf0.01", "batting_partner")),
+                      "counted deliveries": lambda: ratings.counted_deliveries(sf001)}[report]())
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "ball_id" in line]
+    assert "SortAggregate" not in plan
+
+
 def test_partitions_grow_with_the_matches(spark, sf001, monkeypatch):
     from dataclasses import replace
 
