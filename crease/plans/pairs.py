@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.cleaning import by_match
 from crease.plans.scorecards import scored_deliveries
 from crease.sources.schemas import DELIVERY_KEY
 from crease.sources.tables import LeagueTables
@@ -20,15 +19,14 @@ def partnerships(t: LeagueTables, batting_partner: DataFrame) -> DataFrame:
     without one, or with the striker in that place, are left out.  A pair that
     resumes later stays one row, numbered by its first delivery.
     """
-    partners = by_match(batting_partner.filter("non_striker IS NOT NULL"), t.match_partitions).distinct()
-    balls = scored_deliveries(t).join(partners, DELIVERY_KEY).filter("striker <> non_striker").withColumns({
+    balls = scored_deliveries(t, batting_partner.select(*DELIVERY_KEY, "non_striker")).filter("striker <> non_striker").withColumns({
         "batter_1": F.least("striker", "non_striker"), "batter_2": F.greatest("striker", "non_striker")})
 
     def runs_of(batter: str):
         return F.sum(F.when(F.col("striker") == F.col(batter), F.col("bat_runs")).otherwise(0)).cast("long")
 
     pairs = balls.groupBy("match_id", "innings_no", "batter_1", "batter_2").agg(
-        F.min(F.struct("over_id", "ball_id")).alias("first"),
+        F.min(F.col("over_id").cast("long") * 2 ** 32 + F.col("ball_id")).alias("first"),
         runs_of("batter_1").alias("batter_1_runs"), runs_of("batter_2").alias("batter_2_runs"),
         F.sum("extras").alias("extras"), F.count_if(~F.col("illegal")).alias("legal_balls"))
     stand = F.row_number().over(Window.partitionBy("match_id", "innings_no").orderBy("first"))
