@@ -69,7 +69,7 @@ def test_joins_never_move_deliveries_again(spark, sf001, all_keys):
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [4, 2]
 
 
-@pytest.mark.parametrize("report", ["scorecards", "partnerships"])
+@pytest.mark.parametrize("report", ["scorecards", "partnerships", "counted deliveries"])
 def test_dismissals_partners_and_extras_come_to_the_deliveries(report, spark, sf001, data_root):
     """Every feed is dealt out by match, and none by delivery, so nothing moves the deliveries again."""
     from crease.plans import cards, pairs, ratings
