@@ -23,10 +23,16 @@ def _block(matches_per_block: int) -> Column:
     return F.floor(F.col("match_id") / matches_per_block)
 
 
-def _write(store: TableStore, rows: DataFrame, matches_per_block: int, unchanged: list[tuple]) -> str:
-    """Write ``rows`` by block, and an index of them and the ``unchanged`` blocks; returns the index's folder."""
+def _write(store: TableStore, rows: DataFrame, matches_per_block: int, unchanged: list[tuple],
+           partitions: int | None) -> str:
+    """Write ``rows`` by block, and an index of them and the ``unchanged`` blocks; returns the index's folder.
+
+    A task sorts its rows by block, so ``partitions`` has to follow the number of blocks.
+    """
     folder = store.path("delivery_blocks")
-    rows.withColumn("block", _block(matches_per_block)).repartition("block").write.partitionBy("block").parquet(folder)
+    blocks = rows.withColumn("block", _block(matches_per_block))
+    many = (partitions or 0) > int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    (blocks.repartition(partitions, "block") if many else blocks.repartition("block")).write.partitionBy("block").parquet(folder)
     written = store.spark.read.schema(f"{SCHEMAS['ball_by_ball'].toDDL()}, block long").parquet(folder)
     entries = [(r.block, matches_per_block, f"{folder}/block={r.block}")
                for r in written.select("block").distinct().collect()]
@@ -45,13 +51,15 @@ def _index(spark: SparkSession, index: str) -> list[tuple]:
     return [tuple(r) for r in spark.read.schema(INDEX_SCHEMA).parquet(index).collect()]
 
 
-def create(spark: SparkSession, clean: DataFrame, matches_per_block: int = 1000) -> str:
+def create(spark: SparkSession, clean: DataFrame, matches_per_block: int = 1000,
+           partitions: int | None = None) -> str:
     """Store clean deliveries as a new table; returns the folder of its index.
 
     A match has about 200 deliveries.  Choose ``matches_per_block`` so that a
-    block fills a file or two; it stays fixed for the life of the table.
+    block fills a file or two; it stays fixed for the life of the table.  A
+    large table is written in ``partitions`` tasks, about one for each block.
     """
-    return _write(TableStore.for_session(spark), clean, matches_per_block, [])
+    return _write(TableStore.for_session(spark), clean, matches_per_block, [], partitions)
 
 
 def read(spark: SparkSession, index: str) -> DataFrame:
@@ -85,4 +93,4 @@ def merge(spark: SparkSession, index: str, batch: DataFrame, matches: DataFrame,
     merged = merge_deliveries(_read(spark, [e for e in entries if e[0] in touched]), batch, matches)
     store = TableStore.for_session(spark)
     store.write("clean_deliveries_quarantine", merged.quarantine)
-    return _write(store, merged.clean, matches_per_block, [e for e in entries if e[0] not in touched])
+    return _write(store, merged.clean, matches_per_block, [e for e in entries if e[0] not in touched], len(touched))

@@ -44,3 +44,12 @@ def test_merge_into_an_empty_table_and_of_an_empty_batch(spark, odd):
     same = delivery_blocks.merge(spark, full, nothing, odd.matches)
     assert _paths(spark, same) == _paths(spark, full)
     assert rows_of(delivery_blocks.read(spark, same)) == rows_of(clean_deliveries(odd).clean)
+
+
+def test_many_blocks_are_written_by_many_tasks(spark, sf001):
+    """Each task holds few blocks, however many a merge touches."""
+    index = delivery_blocks.create(spark, sf001.ball_by_ball.limit(0), matches_per_block=1)
+    index = delivery_blocks.merge(spark, index, sf001.ball_by_ball, sf001.matches, matches_per_block=1)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    tasks = delivery_blocks.read(spark, index).select(task).distinct().count()
+    assert tasks > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
