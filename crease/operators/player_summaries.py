@@ -39,9 +39,10 @@ def _write(store: TableStore, deliveries: str, totals: DataFrame) -> str:
     return store.path("player_summaries")
 
 
-def create(spark: SparkSession, clean: DataFrame, matches_per_block: int = 1000) -> str:
+def create(spark: SparkSession, clean: DataFrame, matches_per_block: int = 1000,
+           partitions: int | None = None) -> str:
     """Store clean deliveries and their totals; returns the folder of the first version."""
-    deliveries = delivery_blocks.create(spark, clean, matches_per_block)
+    deliveries = delivery_blocks.create(spark, clean, matches_per_block, partitions)
     return _write(TableStore.for_session(spark), deliveries, _totals(delivery_blocks.read(spark, deliveries)))
 
 
