maintained_player_summaries: a late batch is picked out of its feed once

Symptom: Every step that uses a late batch filtered the whole delivery feed again, some ten times for each batch.
Evidence: Over 0.07 GB the query read 182,566,977 rows for a feed of 7.5 million deliveries; its plan had 83 exchanges and 106 aggregates.
Fix: player_summaries.apply keeps the rows of the batch in a table of their own before it merges and counts them. The blocks that were written are listed by their files' names instead of by reading their rows.
Effect: at 1 GB of input CPU 1238 -> 954 s, shuffle 3.82 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 3.30 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 697 -> 697 MB; at 6 GB of input CPU 5075 -> 4142 s, shuffle 23.08 -> 23.08 GB, spill 0.00 -> 0.00 GB, read 74.79 -> 19.75 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 857 -> 857 MB; with hot keys, at 1 GB of input CPU 1353 -> 1071 s, shuffle 3.97 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 3.59 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 663 -> 663 MB.

@@ -34,8 +34,9 @@ def _write(store: TableStore, rows: DataFrame, matches_per_block: int, unchanged
     many = (partitions or 0) > int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     (blocks.repartition(partitions, "block") if many else blocks.repartition("block")).write.partitionBy("block").parquet(folder)
     written = store.spark.read.schema(f"{SCHEMAS['ball_by_ball'].toDDL()}, block long").parquet(folder)
-    entries = [(r.block, matches_per_block, f"{folder}/block={r.block}")
-               for r in written.select("block").distinct().collect()]
+    # The names of the files tell the blocks, so no row is read for them.
+    numbers = {int(file.rsplit("/block=", 1)[1].split("/")[0]) for file in written.inputFiles()}
+    entries = [(block, matches_per_block, f"{folder}/block={block}") for block in sorted(numbers)]
     store.write("delivery_index", store.spark.createDataFrame(entries + unchanged, INDEX_SCHEMA).coalesce(1))
     return store.path("delivery_index")
 

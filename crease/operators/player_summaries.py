@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import delivery_blocks
+from crease.operators.cleaning import DELIVERY_COLUMNS
+from crease.session import stored
 from crease.sources.store import TableStore
 
 TOTALS = ("balls_faced", "total_runs", "runs_known", "balls_bowled", "runs_conceded", "conceded_known")
@@ -48,12 +50,17 @@ def create(spark: SparkSession, clean: DataFrame, matches_per_block: int = 1000,
 
 def apply(spark: SparkSession, version: str, batch: DataFrame, matches: DataFrame,
           matches_per_block: int = 1000) -> str:
-    """Merge a batch of delivery rows into the stored deliveries and totals; returns the new version's folder."""
-    stored = spark.read.parquet(version).first()
-    merged = delivery_blocks.merge(spark, stored.deliveries, batch, matches, matches_per_block)
-    before, after = (_totals(delivery_blocks.read_matches(spark, index, batch)) for index in (stored.deliveries, merged))
+    """Merge a batch of delivery rows into the stored deliveries and totals; returns the new version's folder.
+
+    A batch is often a filter over a large feed.  Its rows are picked out once
+    and kept, since the merge and both counts read them several times.
+    """
+    batch = stored(spark, batch.select(*DELIVERY_COLUMNS), "late_deliveries")
+    current = spark.read.parquet(version).first()
+    merged = delivery_blocks.merge(spark, current.deliveries, batch, matches, matches_per_block)
+    before, after = (_totals(delivery_blocks.read_matches(spark, index, batch)) for index in (current.deliveries, merged))
     taken_back = before.select("player_id", *((-F.col(c)).alias(c) for c in TOTALS))
-    totals = spark.read.schema(TOTALS_SCHEMA).parquet(stored.totals).unionByName(taken_back).unionByName(after)
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(current.totals).unionByName(taken_back).unionByName(after)
     return _write(TableStore.for_session(spark), merged,
                   totals.groupBy("player_id").agg(*(F.sum(c).alias(c) for c in TOTALS)))
 

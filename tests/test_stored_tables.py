@@ -102,3 +102,31 @@ def test_a_correction_takes_back_what_it_replaces(spark):
     version = player_summaries.apply(spark, version, late, t.matches)
     got = {r.player_name: (r.total_runs, r.balls_faced) for r in player_summaries.read(spark, version, t.player).collect()}
     assert got["Asha"] == (8, 5) and got["Bo"] == (2, 3)
+
+
+def test_a_late_batch_is_picked_out_of_its_feed_once(spark):
+    t = make_tables(spark)
+    version = player_summaries.create(spark, clean_deliveries(t).clean)
+    # made-up late rows: a new delivery that comes twice, one without bowler and ball, one of an unknown match
+    at = dt.datetime(2014, 1, 1)
+    late = spark.createDataFrame([(1, 1, 2, 2, 2, 1, 1, 4, 3, at)] * 2 + [(2, 1, 1, None, 1, 2, 3, None, None, at),
+                                 (9, 1, 1, 1, 1, 2, 3, 1, 6, at)], t.ball_by_ball.schema)
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def arrived(_):
+        rows_seen.add(1)
+        return True
+
+    after = player_summaries.apply(spark, version, late.filter(arrived("match_id")), t.matches)
+    assert rows_seen.value == late.count()
+    was, now = ({r.player_name: tuple(r)[1:] for r in player_summaries.read(spark, v, t.player).collect()} for v in (version, after))
+    assert was == {"Asha": (4, 4, 3, 3), "Bo": (8, 4, 3, 12), "Cy": (7, 3, 5, 4)}
+    assert now == {"Asha": (7, 5, 3, 3), "Bo": (8, 4, 4, 15), "Cy": (7, 4, 5, 4)}
+
+
+def test_an_empty_batch_changes_no_summary(spark):
+    t = make_tables(spark)
+    version = player_summaries.create(spark, clean_deliveries(t).clean)
+    after = player_summaries.apply(spark, version, t.ball_by_ball.filter("false"), t.matches)
+    assert rows_of(player_summaries.read(spark, after, t.player)) == rows_of(player_summaries.read(spark, version, t.player))
