delivery_facts: the table is dealt out by season without a trial pass

Symptom: The query read much more shuffle data than it wrote, and worked out all facts twice.
Evidence: Over 0.07 GB it wrote 359 MB and read 525 MB of shuffle data. To find ranges of season and match for the writing tasks, Spark first ran the whole plan once to take a sample.
Fix: Rows are dealt out by season, and adaptive execution splits large seasons by their measured size. Matches are laid out in as many partitions as the deliveries, so that joining them does not squeeze the deliveries into fewer tasks.
Effect: at 1 GB of input CPU 1123 -> 1034 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.08 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5023 -> 3777 s, shuffle 21.53 -> 21.50 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.62 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 914 -> 1004 s, shuffle 3.76 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.23 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.cleaning import by_match
 from crease.operators.relations import unique_matches
 from crease.plans.scorecards import scored_deliveries
 from crease.sources.schemas import DELIVERY_KEY
@@ -21,6 +24,8 @@ def delivery_facts(t: LeagueTables) -> DataFrame:
     """
     so_far = (Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Laid out like the deliveries; to join matches in fewer partitions, Spark would put the deliveries into as few.
+    t = replace(t, matches=by_match(t.matches, t.match_partitions))
     matches = unique_matches(t).select("match_id", "season_id", "match_date", "venue_id")
     bat_runs = F.col("bat_runs").cast("long")
     return scored_deliveries(t).join(matches, "match_id").select(
@@ -33,9 +38,9 @@ def delivery_facts(t: LeagueTables) -> DataFrame:
 def store_delivery_facts(t: LeagueTables, store: TableStore) -> DataFrame:
     """Write :func:`delivery_facts` with a folder for each season and return the stored rows.
 
-    Rows are dealt out by ranges of season and match, so that a large season is
-    written by many tasks and every task writes few files.  A filter on
-    ``season_id`` reads only the folders of those seasons.
+    Rows are dealt out by season.  Adaptive execution then splits large seasons
+    among many tasks, going by their measured size, and every task writes few
+    files.  A filter on ``season_id`` reads only the folders of those seasons.
     """
-    facts = delivery_facts(t)
-    return store.write("delivery_facts", facts.repartitionByRange("season_id", "match_id"), by="season_id")
+    facts = delivery_facts(t).hint("rebalance", F.col("season_id"))
+    return store.write("delivery_facts", facts, by="season_id")

@@ -68,6 +68,35 @@ def test_one_season_is_read_without_the_others(spark, sf001, scratch, capsys):
     assert rows_of(stored) == rows_of(delivery_facts(sf001))
 
 
+def test_facts_are_dealt_out_by_measured_size(spark, scratch, capsys):
+    # made-up matches: one comes twice, and one has no season
+    t = make_tables(spark, matches=[(1, 2, 1, 6, 1, 2, 2, 2)] * 2 + [(2, 1, 2, None, 2, 1, 2, 1)])
+    store = TableStore(spark, f"{scratch}/dealt-facts")
+
+    class Explained:
+        def write(self, name, df, by):
+            df.explain()
+            return store.write(name, df, by=by)
+
+    stored = store_delivery_facts(t, Explained())
+    plan = capsys.readouterr().out
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+    assert rows_of(stored) == rows_of(delivery_facts(t)) and stored.filter("season_id IS NULL").count() == 4
+
+
+def test_matches_are_laid_out_like_the_deliveries_of_the_facts(spark, monkeypatch, capsys):
+    monkeypatch.setattr("crease.sources.tables.MATCHES_PER_PARTITION", 1)
+    t = make_tables(spark, matches=[(match, 2, 1, 6, 1, 2, 2, 2) for match in range(1, 13)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        delivery_facts(t).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert dealt and all("hashpartitioning(match_id#" in line and ", 12), REPARTITION_BY_NUM" in line for line in dealt)
+
+
 def _fresh(t):
     """The summaries counted anew over the whole feed."""
     rows = clean_deliveries(t).clean
